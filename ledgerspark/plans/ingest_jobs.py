@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerspark.operators import ingest as ig
 from ledgerspark.session import ensure_utc, new_run_dir
 from ledgerspark.sources import statements as st
+from ledgerspark.sources.statement_pages import parse_statement_pages
 from ledgerspark.sources.tables import read_table
 
 
@@ -108,3 +109,9 @@ def import_files(spark: SparkSession, files: DataFrame, out: str) -> DataFrame:
     files.join(rejected, "path", "inner").write.mode("overwrite").parquet(f"{out}/quarantine")
     ig.imported_rows(typed, report).write.mode("overwrite").parquet(f"{out}/ledger")
     return spark.read.parquet(f"{out}/ledger")
+
+
+def import_pdf_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Ledger rows parsed from the page text of PDF statements."""
+    ensure_utc(spark)
+    return parse_statement_pages(read_table(spark, folder, "statement_pages"))

@@ -10,7 +10,7 @@ from ledgerspark.operators import fx
 from ledgerspark.operators import ledger as lg
 from ledgerspark.operators import recurring as rc
 from ledgerspark.operators import spending as sp
-from ledgerspark.session import ensure_utc
+from ledgerspark.session import ensure_utc, new_run_dir
 from ledgerspark.sources.tables import read_table
 
 
@@ -174,6 +174,13 @@ def detect_anomalies_view(spark: SparkSession, folder: str) -> DataFrame:
     return an.detect_anomalies(conformed(spark, folder))
 
 
+def detect_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ledger row with its anomaly flags; the flagged ledger is written and returned."""
+    out = new_run_dir(spark, "flagged_ledger")
+    an.detect_anomalies(conformed(spark, folder)).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 def anomaly_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Anomalous row counts by rule per scope, with the baseline."""
     ledger = conformed(spark, folder)
