@@ -86,7 +86,8 @@ def bind_cells(rows: DataFrame) -> DataFrame:
         for t in targets
     ]
     flags = [F.col(f"_i_{t}").isNotNull().alias(f"has_{t}") for t in targets]
-    return j.select("path", "user_id", "row_no", *bound, *flags)
+    extra = ["format"] if "format" in rows.columns else []
+    return j.select("path", "user_id", "row_no", *extra, *bound, *flags)
 
 
 def infer_amount_unit(bound: DataFrame, requested_mode: str = "auto") -> DataFrame:
@@ -120,8 +121,9 @@ def infer_amount_unit(bound: DataFrame, requested_mode: str = "auto") -> DataFra
 
 
 def normalize_amounts(bound: DataFrame, units: DataFrame) -> DataFrame:
-    """Amount cells to signed minor units under their file's unit mode."""
-    j = bound.where(F.col("has_amount")).join(units.select("path", "mode"), "path", "left")
+    """Amount cells of delimited files to signed minor units under their file's unit mode."""
+    rows = bound.where(F.col("format") == "csv") if "format" in bound.columns else bound
+    j = rows.where(F.col("has_amount")).join(units.select("path", "mode"), "path", "left")
     return j.select(
         "path", "row_no", F.col("amount_text"),
         parsed_amount_minor(amount_parts(F.col("amount_text")), F.col("mode")).alias("amount_minor"),

@@ -18,7 +18,7 @@ def _decoded(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _rows(decoded: DataFrame) -> DataFrame:
-    return decoded.where(F.col("row_no") > 0).select("path", "user_id", "row_no", "header", "cells")
+    return decoded.where(F.col("row_no") > 0).select("path", "user_id", "row_no", "format", "header", "cells")
 
 
 def profile_statement_files(spark: SparkSession, folder: str) -> DataFrame:
