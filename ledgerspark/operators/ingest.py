@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerspark.functions.parsing import amount_parts, parse_statement_date, parsed_amount_minor
+from ledgerspark.functions.parsing import parsed_amount_minor, with_amount_parts, with_statement_date
 from ledgerspark.functions.text import clean_text, utrim
 
 # Header aliases per ledger column, in priority order (header keys are
@@ -97,8 +97,7 @@ def infer_amount_unit(bound: DataFrame, requested_mode: str = "auto") -> DataFra
     than 30% of them are not multiples of 100; else 'minor'. A requested
     'major' or 'minor' wins.
     """
-    parts = amount_parts(F.col("amount_text"))
-    p = bound.where(F.col("has_amount")).select("path", parts.alias("p"))
+    p = with_amount_parts(bound.where(F.col("has_amount")).select("path", "amount_text"), "amount_text", "p")
     plain = F.col("p.number").isNotNull() & ~F.col("p.has_decimals")
     agg = p.groupBy("path").agg(
         F.count_if(plain).alias("plain_integers"),
@@ -124,17 +123,17 @@ def normalize_amounts(bound: DataFrame, units: DataFrame) -> DataFrame:
     """Amount cells of delimited files to signed minor units under their file's unit mode."""
     rows = bound.where(F.col("format") == "csv") if "format" in bound.columns else bound
     j = rows.where(F.col("has_amount")).join(units.select("path", "mode"), "path", "left")
-    return j.select(
+    parsed = with_amount_parts(j, "amount_text", "_ap")
+    return parsed.select(
         "path", "row_no", F.col("amount_text"),
-        parsed_amount_minor(amount_parts(F.col("amount_text")), F.col("mode")).alias("amount_minor"),
+        parsed_amount_minor(F.col("_ap"), F.col("mode")).alias("amount_minor"),
     )
 
 
 def normalize_dates(bound: DataFrame) -> DataFrame:
     """Date cells to UTC instants (null when blank or not a real date)."""
-    return bound.where(F.col("has_date")).select(
-        "path", "row_no", F.col("date_text"), parse_statement_date(F.col("date_text")).alias("date")
-    )
+    rows = bound.where(F.col("has_date")).select("path", "row_no", "date_text")
+    return with_statement_date(rows, "date_text", "date")
 
 
 def normalized_currency(text: Column, default_currency: str = "RUB") -> Column:
@@ -170,14 +169,19 @@ def assign_transaction_ids(bound: DataFrame) -> DataFrame:
 
 
 def typed_rows(bound: DataFrame, units: DataFrame, default_currency: str = "RUB") -> DataFrame:
-    """All data rows of files with date and amount columns, typed, before any drop."""
+    """All data rows of files with date and amount columns, typed, before any drop.
+
+    Parsing runs in its own projection and the final one only reads its
+    results, which keeps each generated stage small.
+    """
     ids = assign_transaction_ids(bound)
     j = bound.join(units.select("path", "mode"), "path", "left").join(ids, ["path", "row_no"], "inner")
-    return j.select(
+    parsed = with_statement_date(with_amount_parts(j, "amount_text", "_ap"), "date_text", "_date")
+    return parsed.select(
         "user_id", "path", "transaction_id", "raw_source",
         F.col("row_no").alias("row_seq"),
-        F.when(F.col("has_date"), parse_statement_date(F.col("date_text"))).alias("date"),
-        F.when(F.col("has_amount"), parsed_amount_minor(amount_parts(F.col("amount_text")), F.col("mode"))).alias("amount"),
+        F.col("_date").alias("date"),
+        parsed_amount_minor(F.col("_ap"), F.col("mode")).alias("amount"),
         normalized_currency(F.col("currency_text"), default_currency).alias("currency"),
         clean_text(F.col("merchant_text")).alias("merchant"),
         clean_text(F.col("description_text")).alias("description"),
