@@ -72,14 +72,10 @@ def assign_transaction_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def import_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Status and counts of every uploaded file."""
-    decoded = _decoded(spark, folder)
-    files = read_table(spark, folder, "statement_files")
-    bound = ig.bind_cells(_rows(decoded))
-    units = ig.infer_amount_unit(bound)
-    typed = ig.typed_rows(bound, units)
-    profiles = decoded.where(F.col("row_no") == 0)
-    return ig.import_report(profiles, files, typed, units)
+    """Status and counts of every uploaded file, from one staged import run."""
+    out = new_run_dir(spark, "import")
+    import_files(spark, read_table(spark, folder, "statement_files"), out)
+    return spark.read.parquet(f"{out}/report")
 
 
 def import_statements(spark: SparkSession, folder: str) -> DataFrame:
