@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Unicode white space (NBSP and the other space characters included) plus the
@@ -79,13 +79,18 @@ def to_cyrillic(key: Column) -> Column:
     return match_key(F.translate(c, _LAT_SINGLE_FROM, _LAT_SINGLE_TO))
 
 
-def text_variant_columns(text: Column, prefix: str) -> list[Column]:
-    """Up to three spellings as columns ``<prefix>0..2``: key, Latin, Cyrillic.
+def with_text_variants(df: DataFrame, text: Column, prefix: str) -> DataFrame:
+    """Add up to three spellings as columns ``<prefix>0..2``: key, Latin, Cyrillic.
 
-    An empty spelling is null, so it never matches anything.
+    An empty spelling is null, so it never matches anything. Each step is a
+    projection over the previous step's columns, so the key is computed once
+    per text rather than once per use.
     """
-    key = match_key(text)
-    out = []
-    for i, v in enumerate([key, to_latin(key), to_cyrillic(key)]):
-        out.append(F.when(v != "", v).alias(f"{prefix}{i}"))
-    return out
+    k, lat, cyr = f"{prefix}_key", f"{prefix}_lat", f"{prefix}_cyr"
+    a = df.select("*", match_key(text).alias(k))
+    b = a.select("*", to_latin(F.col(k)).alias(lat), to_cyrillic(F.col(k)).alias(cyr))
+    c = b.select(
+        "*",
+        *[F.when(F.col(v) != "", F.col(v)).alias(f"{prefix}{i}") for i, v in enumerate([k, lat, cyr])],
+    )
+    return c.drop(k, lat, cyr)
