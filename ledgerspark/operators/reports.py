@@ -39,13 +39,23 @@ _CSV_OPTIONS = {
 }
 
 
-def report_tables(ledger: DataFrame, parsed_budgets: DataFrame, feedback_records: DataFrame) -> dict[str, DataFrame]:
-    """Every report table of every scope, as lazy plans over one ledger."""
-    recurring = rc.recurring_expenses(ledger)
+def report_tables(
+    ledger: DataFrame,
+    parsed_budgets: DataFrame,
+    feedback_records: DataFrame,
+    anomalies: DataFrame | None = None,
+    recurring: DataFrame | None = None,
+) -> dict[str, DataFrame]:
+    """Every report table of every scope, as lazy plans over one ledger.
+
+    ``anomalies`` and ``recurring`` may be passed in already computed (for
+    example written once and read back), since several tables share them.
+    """
+    recurring = rc.recurring_expenses(ledger) if recurring is None else recurring
     subs = ins.subscription_insights(recurring)
     growth = ins.growth_insights(ins.category_growth(ledger))
     summary = ins.savings_recommendation(subs, growth)
-    anomalies = an.detect_anomalies(ledger)
+    anomalies = an.detect_anomalies(ledger) if anomalies is None else anomalies
     flagged = an.flagged_transactions(anomalies)
     return {
         "expenses_by_category": sp.expenses_by_category(ledger),

@@ -9,6 +9,7 @@ from ledgerspark.operators import anomalies as an
 from ledgerspark.operators import budgets as bu
 from ledgerspark.operators import feedback as fb
 from ledgerspark.operators import localize as lz
+from ledgerspark.operators import recurring as rc
 from ledgerspark.operators import reports as rp
 from ledgerspark.plans.insight_jobs import insights_of
 from ledgerspark.plans.spending_jobs import conformed
@@ -24,10 +25,15 @@ def _snapshot(spark: SparkSession, folder: str, out: str) -> DataFrame:
     return spark.read.parquet(f"{out}/ledger")
 
 
-def _tables(spark: SparkSession, folder: str, ledger: DataFrame) -> dict[str, DataFrame]:
+def _tables(spark: SparkSession, folder: str, ledger: DataFrame, out: str) -> dict[str, DataFrame]:
+    """Report plans; the flagged ledger and recurring payments, which several tables share, are written once."""
     budgets = bu.parse_budgets(read_table(spark, folder, "budgets"))
     feedback = fb.upsert_feedback(read_table(spark, folder, "feedback_events"))
-    return rp.report_tables(ledger, budgets, feedback)
+    an.detect_anomalies(ledger).write.parquet(f"{out}/shared/anomalies")
+    rc.recurring_expenses(ledger).write.parquet(f"{out}/shared/recurring")
+    anomalies = spark.read.parquet(f"{out}/shared/anomalies")
+    recurring = spark.read.parquet(f"{out}/shared/recurring")
+    return rp.report_tables(ledger, budgets, feedback, anomalies, recurring)
 
 
 def build_report(spark: SparkSession, folder: str, out: str) -> tuple[DataFrame, dict[str, DataFrame]]:
@@ -38,7 +44,7 @@ def build_report(spark: SparkSession, folder: str, out: str) -> tuple[DataFrame,
     """
     ledger = _snapshot(spark, folder, out)
     written = {}
-    for name, df in _tables(spark, folder, ledger).items():
+    for name, df in _tables(spark, folder, ledger, out).items():
         path = f"{out}/tables/{name}"
         df.repartition(*SCOPE).sortWithinPartitions(*SCOPE).write.parquet(path)
         written[name] = spark.read.parquet(path)

@@ -22,6 +22,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerspark.session import spread
+
 # Encodings tried in order; the first that decodes the whole content wins.
 ENCODINGS = ("utf-8-sig", "utf-8", "cp1251", "latin1")
 # Candidate delimiters, in tie-breaking order.
@@ -257,10 +259,13 @@ def decode_statement_files(files: DataFrame) -> DataFrame:
 
     Zero-byte files are included: the input is the file table itself, not a
     directory listing that would skip them. The decoder is shipped to the
-    executors by value, so they need no installed copy of this package.
+    executors by value, so they need no installed copy of this package. When
+    the scan yields fewer partitions than there are cores (a few large
+    Parquet row groups of small files), files are spread over the cores first.
     """
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    return files.select("path", "user_id", "content").mapInPandas(_decode_batches, DECODED_SCHEMA)
+    selected = spread(files.select("path", "user_id", "content"))
+    return selected.mapInPandas(_decode_batches, DECODED_SCHEMA)
 
 
 def profile_statement_files(decoded: DataFrame) -> DataFrame:
