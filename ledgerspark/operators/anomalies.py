@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.functions.money import div_half_up, minor_to_major
 from ledgerspark.functions.sequence import DAY_US, with_previous
+from ledgerspark.operators.ledger import CONFORMED_LEDGER_SQL
 from ledgerspark.operators.spending import merchant_expenses
 
 SCOPE = ["user_id", "currency"]
@@ -176,3 +177,29 @@ def flagged_transactions(anomalies: DataFrame) -> DataFrame:
         codes.alias("reasons"),
         minor_to_major(F.col("amount")).alias("amount_major"),
     )
+
+
+# Reference SQL (DuckDB) for the two baselines, over the stored tables.
+USER_BASELINE_SQL = f"""
+WITH ledger AS ({CONFORMED_LEDGER_SQL}),
+agg AS (
+  SELECT user_id, currency, count(*) FILTER (WHERE amount < 0) AS n,
+         CAST(coalesce(sum(-amount) FILTER (WHERE amount < 0), 0) AS BIGINT) AS total
+  FROM ledger GROUP BY user_id, currency)
+SELECT user_id, currency, n AS expense_transactions,
+       CASE WHEN n > 0 THEN (2 * total + n) // (2 * n) ELSE 0 END AS avg_expense_minor,
+       3 * CASE WHEN n > 0 THEN (2 * total + n) // (2 * n) ELSE 0 END AS high_amount_threshold_minor
+FROM agg
+"""
+
+MERCHANT_PROFILE_SQL = f"""
+WITH ledger AS ({CONFORMED_LEDGER_SQL}),
+m AS (
+  SELECT user_id, currency, merchant_display, count(*) AS expense_count, CAST(sum(-amount) AS BIGINT) AS expense_minor
+  FROM ledger WHERE amount < 0 GROUP BY user_id, currency, merchant_display),
+t AS (SELECT user_id, currency, CAST(sum(expense_minor) AS BIGINT) AS total FROM m GROUP BY user_id, currency)
+SELECT m.user_id, m.currency, m.merchant_display, m.expense_count, m.expense_minor,
+       CAST(m.expense_minor AS DOUBLE) / CAST(t.total AS DOUBLE) AS spend_share,
+       (20 * m.expense_minor <= t.total OR m.expense_count <= 1) AS is_rare
+FROM m JOIN t USING (user_id, currency)
+"""

@@ -122,3 +122,34 @@ def preview_transactions(ledger: DataFrame, limit: int = 50) -> DataFrame:
         "category",
         minor_to_major(F.col("amount")).alias("amount_major"),
     )
+
+
+# Reference SQL (DuckDB) for the conformed ledger, used as the base of other
+# reference queries. Trimming covers Unicode white space, as in conform_ledger.
+_TRIM = r"'^[\x{09}-\x{0D}\x{1C}-\x{20}\x{85}\p{Z}]+|[\x{09}-\x{0D}\x{1C}-\x{20}\x{85}\p{Z}]+$'"
+CONFORMED_LEDGER_SQL = f"""
+SELECT transaction_id, user_id, raw_source, row_seq,
+       date AT TIME ZONE 'UTC' AS date, amount,
+       upper(coalesce(regexp_replace(currency, {_TRIM}, '', 'g'), '')) AS currency,
+       coalesce(regexp_replace(merchant, {_TRIM}, '', 'g'), '') AS merchant,
+       coalesce(regexp_replace(description, {_TRIM}, '', 'g'), '') AS description,
+       coalesce(regexp_replace(account, {_TRIM}, '', 'g'), '') AS account,
+       upper(coalesce(regexp_replace(country, {_TRIM}, '', 'g'), '')) AS country,
+       coalesce(category, 'uncategorized') AS category,
+       CASE WHEN coalesce(regexp_replace(merchant, {_TRIM}, '', 'g'), '') <> ''
+            THEN regexp_replace(merchant, {_TRIM}, '', 'g')
+            WHEN coalesce(regexp_replace(description, {_TRIM}, '', 'g'), '') <> ''
+            THEN regexp_replace(description, {_TRIM}, '', 'g')
+            ELSE 'Unknown' END AS merchant_display
+FROM transactions
+"""
+
+SCOPE_VALUES_SQL = f"""
+WITH ledger AS ({CONFORMED_LEDGER_SQL})
+SELECT user_id,
+       list_sort(list_distinct(list(account) FILTER (WHERE account <> ''))) AS accounts,
+       list_sort(list_distinct(list(currency) FILTER (WHERE currency <> ''))) AS currencies,
+       list_sort(list_distinct(list_concat(list(currency) FILTER (WHERE currency <> ''), ['EUR', 'RUB', 'USD'])))
+           AS base_candidates
+FROM ledger GROUP BY user_id
+"""

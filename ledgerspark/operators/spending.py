@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.money import minor_to_major, pct_half_even
+from ledgerspark.operators.ledger import CONFORMED_LEDGER_SQL
 
 SCOPE = ["user_id", "currency"]
 
@@ -28,14 +29,6 @@ def _month_index(ts):
     return F.year(ts) * 12 + F.month(ts) - 1
 
 
-def _month_start(index):
-    """First instant (UTC) of the month with the given month index."""
-    return F.make_timestamp(
-        F.floor(index / 12).cast("int"), (F.pmod(index, F.lit(12)) + 1).cast("int"), F.lit(1),
-        F.lit(0), F.lit(0), F.lit(0).cast("decimal(8,6)"),
-    )
-
-
 def expenses_by_category(ledger: DataFrame, keys: list[str] = SCOPE, amount_column: str = "amount") -> DataFrame:
     """Per scope and exact category: expense total and its share of the scope's expenses.
 
@@ -171,3 +164,55 @@ def top_merchants(
         "expense_minor",
         minor_to_major(F.col("expense_minor")).alias("expense_major"),
     )
+
+
+def _pct_sql(num: str, den: str) -> str:
+    """SQL for 100 * num / den rounded half to even at 2 decimals (num >= 0, den > 0)."""
+    q = f"(({num}) * 10000) // ({den})"
+    r = f"(({num}) * 10000) % ({den})"
+    return f"(({q}) + CASE WHEN 2 * ({r}) > ({den}) OR (2 * ({r}) = ({den}) AND ({q}) % 2 = 1) THEN 1 ELSE 0 END) / 100.0"
+
+
+# Reference SQL (DuckDB) over the stored tables for the per-scope aggregates.
+EXPENSES_BY_CATEGORY_SQL = f"""
+WITH ledger AS ({CONFORMED_LEDGER_SQL}),
+per_cat AS (
+  SELECT user_id, currency, category, CAST(sum(-amount) AS BIGINT) AS expense_minor
+  FROM ledger WHERE amount < 0 GROUP BY user_id, currency, category),
+tot AS (SELECT user_id, currency, CAST(sum(expense_minor) AS BIGINT) AS total FROM per_cat GROUP BY user_id, currency)
+SELECT p.user_id, p.currency, p.category, p.expense_minor, p.expense_minor / 100.0 AS expense_major,
+       {_pct_sql("p.expense_minor", "t.total")} AS share_percent
+FROM per_cat p JOIN tot t USING (user_id, currency)
+"""
+
+MONTHLY_EXPENSES_SQL = f"""
+WITH ledger AS ({CONFORMED_LEDGER_SQL})
+SELECT user_id, currency, date_trunc('month', date) AS month, CAST(sum(-amount) AS BIGINT) AS expense_minor,
+       CAST(sum(-amount) AS BIGINT) / 100.0 AS expense_major, strftime(date_trunc('month', date), '%Y-%m') AS month_label
+FROM ledger WHERE amount < 0 AND date IS NOT NULL GROUP BY user_id, currency, date_trunc('month', date)
+"""
+
+CASHFLOW_TOTALS_SQL = f"""
+WITH ledger AS ({CONFORMED_LEDGER_SQL})
+SELECT user_id, currency,
+       CAST(coalesce(sum(-amount) FILTER (WHERE amount < 0), 0) AS BIGINT) AS expense_minor,
+       CAST(coalesce(sum(amount) FILTER (WHERE amount > 0), 0) AS BIGINT) AS income_minor,
+       CAST(coalesce(sum(amount) FILTER (WHERE amount > 0), 0) - coalesce(sum(-amount) FILTER (WHERE amount < 0), 0)
+            AS BIGINT) AS balance_minor
+FROM ledger GROUP BY user_id, currency
+"""
+
+TOP_MERCHANTS_SQL = f"""
+WITH ledger AS ({CONFORMED_LEDGER_SQL}),
+m AS (
+  SELECT user_id, currency, merchant_display AS merchant, count(*) AS transactions,
+         CAST(sum(-amount) AS BIGINT) AS expense_minor
+  FROM ledger WHERE amount < 0 GROUP BY user_id, currency, merchant_display),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id, currency
+                               ORDER BY expense_minor DESC, transactions DESC, merchant) AS rank
+  FROM m)
+SELECT user_id, currency, CAST(rank AS INTEGER) AS rank, merchant, transactions, expense_minor,
+       expense_minor / 100.0 AS expense_major
+FROM r WHERE rank <= 10
+"""
