@@ -81,8 +81,9 @@ def import_report(spark: SparkSession, folder: str) -> DataFrame:
 def import_statements(spark: SparkSession, folder: str) -> DataFrame:
     """Load every uploaded CSV and workbook statement into ledger rows.
 
-    Files are decoded once and the decoded rows written to the run folder, so
-    the report, the ledger rows and the quarantine all read the same snapshot.
+    Files are decoded once and the decoded and typed rows written to the run
+    folder, so the report, the ledger rows and the quarantine all read the same
+    snapshot and nothing is parsed twice.
     Rejected files are copied to ``quarantine`` with their report row; the job
     never fails on a bad file.
     """
@@ -97,7 +98,10 @@ def import_files(spark: SparkSession, files: DataFrame, out: str) -> DataFrame:
     decoded = spark.read.parquet(f"{out}/decoded")
     bound = ig.bind_cells(_rows(decoded))
     units = ig.infer_amount_unit(bound)
-    typed = ig.typed_rows(bound, units)
+    units.write.mode("overwrite").parquet(f"{out}/units")
+    units = spark.read.parquet(f"{out}/units")
+    ig.typed_rows(bound, units).write.mode("overwrite").parquet(f"{out}/typed")
+    typed = spark.read.parquet(f"{out}/typed")
     report = ig.import_report(decoded.where(F.col("row_no") == 0), files, typed, units)
     report.write.mode("overwrite").parquet(f"{out}/report")
     report = spark.read.parquet(f"{out}/report")
