@@ -190,3 +190,15 @@ def anomaly_summary(spark: SparkSession, folder: str) -> DataFrame:
 def flagged_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Review queue of anomalous rows."""
     return an.flagged_transactions(detect_anomalies_view(spark, folder))
+
+
+def consolidated_period_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Last three calendar months against the three before, on amounts converted to each user's base.
+
+    Rows without a rate are left out, as in the other consolidated views.
+    """
+    users = read_table(spark, folder, "users")
+    converted = fx.convert_to_user_base(conformed(spark, folder), validate_rates(spark, folder), users)
+    return sp.period_comparison(
+        fx.consolidated_view(converted), months=3, keys=_BASE_SCOPE, amount_column="amount_base"
+    )
