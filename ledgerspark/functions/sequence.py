@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DAY_US = 86_400_000_000
+HOUR_US = 3_600_000_000
+DAY_US = 24 * HOUR_US
 
 
 def with_previous(
@@ -23,7 +24,7 @@ def with_previous(
     order_cols: list[str],
     carry_cols: list[str],
     time_col: str,
-    bucket_us: int = 7 * DAY_US,
+    bucket_us: int = HOUR_US,
     prefix: str = "prev_",
 ) -> DataFrame:
     """Add ``<prefix><c>`` for each carried column: its value on the previous row.
@@ -31,6 +32,10 @@ def with_previous(
     Rows are ordered by ``order_cols`` within ``partition_cols``; ``order_cols``
     must start with ``time_col``, which must be non-null, as must the partition
     columns. The first row of a partition gets nulls.
+
+    ``bucket_us`` bounds the work of one task: with hour buckets, a user
+    holding a third of a 100 TB ledger over two years puts about 2 GB in a
+    task, while the stitching table keeps at most one row per scope and hour.
     """
     bucket = F.floor(F.unix_micros(F.col(time_col)) / F.lit(bucket_us)).cast("bigint")
     b = df.withColumn("_bucket", bucket)

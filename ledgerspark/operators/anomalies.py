@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.money import div_half_up, minor_to_major
-from ledgerspark.functions.sequence import DAY_US, with_previous
+from ledgerspark.functions.sequence import HOUR_US, with_previous
 from ledgerspark.operators.ledger import CONFORMED_LEDGER_SQL
 from ledgerspark.operators.spending import merchant_expenses
 
@@ -78,7 +78,7 @@ def _switch_chain(ledger: DataFrame, thresholds: AnomalyThresholds, keys: list[s
     """Eligible rows (dated, with a country) with the previous eligible row's country and date."""
     eligible = ledger.where(F.col("date").isNotNull() & (F.col("country") != ""))
     chained = with_previous(
-        eligible, keys, ["date", "raw_source", "row_seq"], ["country", "date"], "date", bucket_us=DAY_US
+        eligible, keys, ["date", "raw_source", "row_seq"], ["country", "date"], "date", bucket_us=HOUR_US
     )
     gap_us = F.unix_micros(F.col("date")) - F.unix_micros(F.col("prev_date"))
     flag = (
