@@ -13,7 +13,7 @@ from ledgerspark.operators import recurring as rc
 from ledgerspark.operators import reports as rp
 from ledgerspark.plans.insight_jobs import insights_of
 from ledgerspark.plans.spending_jobs import conformed
-from ledgerspark.session import ensure_utc, new_run_dir
+from ledgerspark.session import ensure_utc, new_run_dir, write_parquet_all
 from ledgerspark.sources.tables import read_table
 
 SCOPE = ["user_id", "currency"]
@@ -29,8 +29,10 @@ def _tables(spark: SparkSession, folder: str, ledger: DataFrame, out: str) -> di
     """Report plans; the flagged ledger and recurring payments, which several tables share, are written once."""
     budgets = bu.parse_budgets(read_table(spark, folder, "budgets"))
     feedback = fb.upsert_feedback(read_table(spark, folder, "feedback_events"))
-    an.detect_anomalies(ledger).write.parquet(f"{out}/shared/anomalies")
-    rc.recurring_expenses(ledger).write.parquet(f"{out}/shared/recurring")
+    write_parquet_all({
+        f"{out}/shared/anomalies": an.detect_anomalies(ledger),
+        f"{out}/shared/recurring": rc.recurring_expenses(ledger),
+    })
     anomalies = spark.read.parquet(f"{out}/shared/anomalies")
     recurring = spark.read.parquet(f"{out}/shared/recurring")
     return rp.report_tables(ledger, budgets, feedback, anomalies, recurring)
@@ -43,11 +45,11 @@ def build_report(spark: SparkSession, folder: str, out: str) -> tuple[DataFrame,
     currency) and sorted, so one scope's rows sit together in one file.
     """
     ledger = _snapshot(spark, folder, out)
-    written = {}
-    for name, df in _tables(spark, folder, ledger, out).items():
-        path = f"{out}/tables/{name}"
-        df.repartition(*SCOPE).sortWithinPartitions(*SCOPE).write.parquet(path)
-        written[name] = spark.read.parquet(path)
+    tables = _tables(spark, folder, ledger, out)
+    write_parquet_all({
+        f"{out}/tables/{name}": df.repartition(*SCOPE).sortWithinPartitions(*SCOPE) for name, df in tables.items()
+    })
+    written = {name: spark.read.parquet(f"{out}/tables/{name}") for name in tables}
     scopes = ledger.select(*SCOPE).distinct()
     flagged_scopes = written["flagged_transactions"].select(*SCOPE).distinct()
     listing = rp.report_listing(scopes, flagged_scopes, written)

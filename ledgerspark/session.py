@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,6 +43,19 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/{job}/{uuid.uuid4().hex}"
 
 
+def write_parquet_all(outputs: dict[str, DataFrame], threads: int = 4) -> None:
+    """Write independent results concurrently, each to its own new path.
+
+    Every write is a separate Spark job; submitting them from a few driver
+    threads lets the scheduler overlap their stages instead of leaving cores
+    idle at the end of each small job.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
+        futures = [pool.submit(df.write.parquet, path) for path, df in outputs.items()]
+        for f in futures:
+            f.result()
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread a scan over all cores when it yields fewer partitions than there are cores.
 
