@@ -203,3 +203,30 @@ SELECT m.user_id, m.currency, m.merchant_display, m.expense_count, m.expense_min
        (20 * m.expense_minor <= t.total OR m.expense_count <= 1) AS is_rare
 FROM m JOIN t USING (user_id, currency)
 """
+
+FLAG_HIGH_AMOUNT_SQL = f"""
+WITH ledger AS ({CONFORMED_LEDGER_SQL}), base AS ({USER_BASELINE_SQL})
+SELECT l.user_id, l.currency, l.raw_source, l.row_seq, l.transaction_id, -l.amount AS expense_minor,
+       b.high_amount_threshold_minor AS threshold_minor
+FROM ledger l JOIN base b USING (user_id, currency)
+WHERE l.amount < 0 AND b.high_amount_threshold_minor > 0 AND -l.amount > b.high_amount_threshold_minor
+"""
+
+FLAG_RARE_MERCHANT_SQL = f"""
+WITH ledger AS ({CONFORMED_LEDGER_SQL}), prof AS ({MERCHANT_PROFILE_SQL})
+SELECT l.user_id, l.currency, l.raw_source, l.row_seq, l.transaction_id, l.merchant_display
+FROM ledger l JOIN prof p USING (user_id, currency, merchant_display)
+WHERE l.amount < 0 AND p.is_rare
+"""
+
+FLAG_COUNTRY_SWITCH_SQL = f"""
+WITH ledger AS ({CONFORMED_LEDGER_SQL}),
+c AS (
+  SELECT *, lag(country) OVER w AS previous_country, lag(date) OVER w AS previous_date
+  FROM ledger WHERE date IS NOT NULL AND country <> ''
+  WINDOW w AS (PARTITION BY user_id, currency ORDER BY date, raw_source, row_seq))
+SELECT user_id, currency, raw_source, row_seq, transaction_id, country, previous_country
+FROM c
+WHERE previous_country IS NOT NULL AND previous_country <> country
+  AND epoch_us(date) - epoch_us(previous_date) <= CAST(172800000000 AS BIGINT)
+"""

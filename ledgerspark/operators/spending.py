@@ -216,3 +216,39 @@ SELECT user_id, currency, CAST(rank AS INTEGER) AS rank, merchant, transactions,
        expense_minor / 100.0 AS expense_major
 FROM r WHERE rank <= 10
 """
+
+
+def _signed_pct_sql(num: str, den: str) -> str:
+    """SQL for 100 * num / den rounded half to even at 2 decimals, any sign of num (den > 0)."""
+    return f"sign({num}) * {_pct_sql(f'abs({num})', den)}"
+
+
+PERIOD_COMPARISON_SQL = f"""
+WITH ledger AS ({CONFORMED_LEDGER_SQL}),
+m AS (
+  SELECT user_id, currency,
+         CASE WHEN amount < 0 AND date IS NOT NULL THEN year(date) * 12 + month(date) - 1 END AS mi,
+         sum(CASE WHEN amount < 0 THEN -amount END) AS exp
+  FROM ledger GROUP BY ALL),
+l AS (SELECT *, max(mi) OVER (PARTITION BY user_id, currency) AS latest FROM m),
+a AS (
+  SELECT user_id, currency,
+         CAST(coalesce(sum(exp) FILTER (WHERE latest - mi BETWEEN 0 AND 2), 0) AS BIGINT) AS cur,
+         CAST(coalesce(sum(exp) FILTER (WHERE latest - mi BETWEEN 3 AND 5), 0) AS BIGINT) AS prev
+  FROM l GROUP BY user_id, currency)
+SELECT user_id, currency, 3 AS months, cur AS current_total_minor, prev AS previous_total_minor,
+       cur - prev AS delta_minor,
+       CASE WHEN prev <> 0 THEN {_signed_pct_sql("(cur - prev)", "prev")} END AS delta_percent
+FROM a
+"""
+
+TRAILING_INCOME_SQL = f"""
+WITH ledger AS ({CONFORMED_LEDGER_SQL}),
+a AS (SELECT user_id, currency, max(date) AS anchor, max(date) - INTERVAL 3 MONTH AS window_start
+      FROM ledger GROUP BY user_id, currency)
+SELECT a.user_id, a.currency, a.anchor, a.window_start,
+       CAST(coalesce(sum(l.amount) FILTER (WHERE l.amount > 0 AND l.date BETWEEN a.window_start AND a.anchor), 0)
+            AS BIGINT) AS income_minor
+FROM a LEFT JOIN ledger l USING (user_id, currency)
+GROUP BY a.user_id, a.currency, a.anchor, a.window_start
+"""
