@@ -26,6 +26,8 @@ def work_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if root:
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(root)
         return root.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
