@@ -9,6 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
+LOCAL_WORK_DIR_KEY = "ledgerspark.local.work.dir"
 
 
 def ensure_utc(spark: SparkSession) -> None:
@@ -22,9 +23,10 @@ def work_root(spark: SparkSession) -> str:
 
     On a cluster this folder must be set by whoever launches the job, because
     every executor has to reach it. In local mode a private temporary folder is
-    created when the setting is missing, so that tests and one-machine runs work.
+    used when the setting is missing (it is a static setting, so the folder is
+    registered with the context and remembered under a library key instead).
     """
-    root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
+    root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.conf.get(LOCAL_WORK_DIR_KEY, None)
     if root:
         if spark.sparkContext.getCheckpointDir() is None:
             spark.sparkContext.setCheckpointDir(root)
@@ -35,7 +37,7 @@ def work_root(spark: SparkSession) -> str:
             f"{CHECKPOINT_DIR_KEY} is not set; point it at a folder all executors share"
         )
     root = tempfile.mkdtemp(prefix="ledgerspark-")
-    spark.conf.set(CHECKPOINT_DIR_KEY, root)
+    spark.conf.set(LOCAL_WORK_DIR_KEY, root)
     spark.sparkContext.setCheckpointDir(root)
     return root
 

@@ -6,7 +6,6 @@ TEST_DATA_DIR names the folder that holds sf0.001, sf0.01 and sf0.1.
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
@@ -24,10 +23,9 @@ def spark() -> SparkSession:
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        root = tempfile.mkdtemp(prefix="ledgerspark-tests-")
-        session.conf.set("spark.checkpoint.dir", root)
-        session.sparkContext.setCheckpointDir(root)
+    from ledgerspark.session import work_root
+
+    work_root(session)
     return session
 
 
