@@ -157,3 +157,13 @@ def test_add_rules_is_idempotent(spark):
     assert rows_of(once, "position", "pattern", "added") == [(0, "Ozon", False), (1, "magnit", True)]
     again = ru.add_rules(once.drop("added"), proposed)
     assert again.where("added").count() == 0
+
+
+def test_load_journal_keeps_objects_only(spark):
+    from ledgerspark.sources.rule_files import load_journal
+
+    content = json.dumps([{"transaction_id": "tx-1", "verdict": "fraud", "reasons": ["a"]}, 5,
+                          {"transaction_id": "tx-2", "verdict": "ok"}])
+    files = spark.createDataFrame([("u1", content), ("u2", "{broken"), ("u3", '{"a": 1}')], "user_id string, content string")
+    got = load_journal(files, "transaction_id string, verdict string, reasons array<string>")
+    assert rows_of(got, "user_id", "position", "transaction_id", "verdict") == [("u1", 0, "tx-1", "fraud"), ("u1", 2, "tx-2", "ok")]
