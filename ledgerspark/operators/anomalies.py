@@ -230,3 +230,50 @@ FROM c
 WHERE previous_country IS NOT NULL AND previous_country <> country
   AND epoch_us(date) - epoch_us(previous_date) <= CAST(172800000000 AS BIGINT)
 """
+
+DETECT_ANOMALIES_SQL = f"""
+WITH ledger AS ({CONFORMED_LEDGER_SQL}), base AS ({USER_BASELINE_SQL}), prof AS ({MERCHANT_PROFILE_SQL}),
+c AS (
+  SELECT *, lag(country) OVER w AS pc, lag(date) OVER w AS pd
+  FROM ledger WHERE date IS NOT NULL AND country <> ''
+  WINDOW w AS (PARTITION BY user_id, currency ORDER BY date, raw_source, row_seq)),
+rows AS (
+  SELECT * EXCLUDE (pc, pd),
+         coalesce(pc IS NOT NULL AND pc <> country AND epoch_us(date) - epoch_us(pd) <= CAST(172800000000 AS BIGINT), false)
+             AS sw
+  FROM c
+  UNION ALL
+  SELECT *, false AS sw FROM ledger WHERE date IS NULL OR country = ''),
+f AS (
+  SELECT r.*, coalesce(r.amount < 0 AND b.high_amount_threshold_minor > 0 AND -r.amount > b.high_amount_threshold_minor,
+                       false) AS hi,
+         coalesce(r.amount < 0 AND p.is_rare, false) AS ra, b.high_amount_threshold_minor AS thr
+  FROM rows r LEFT JOIN base b USING (user_id, currency) LEFT JOIN prof p USING (user_id, currency, merchant_display))
+SELECT transaction_id, user_id, raw_source, row_seq, date, amount, currency, merchant_display, country,
+       hi AS anomaly_high_amount, ra AS anomaly_rare_merchant, sw AS anomaly_country_switch,
+       CAST(hi AS INTEGER) + CAST(ra AS INTEGER) + CAST(sw AS INTEGER) AS anomaly_score,
+       hi OR ra OR sw AS is_anomaly,
+       concat_ws(';', CASE WHEN hi THEN 'high_amount>' || thr END, CASE WHEN ra THEN 'rare_merchant' END,
+                 CASE WHEN sw THEN 'country_switch' END) AS anomaly_reasons
+FROM f
+"""
+
+ANOMALY_SUMMARY_SQL = f"""
+WITH d AS ({DETECT_ANOMALIES_SQL}), base AS ({USER_BASELINE_SQL})
+SELECT user_id, currency, count(*) AS total_rows, count(*) FILTER (WHERE is_anomaly) AS anomaly_rows,
+       count(*) FILTER (WHERE anomaly_high_amount) AS high_amount_rows,
+       count(*) FILTER (WHERE anomaly_rare_merchant) AS rare_merchant_rows,
+       count(*) FILTER (WHERE anomaly_country_switch) AS country_switch_rows,
+       any_value(b.avg_expense_minor) AS avg_expense_minor,
+       any_value(b.high_amount_threshold_minor) AS high_amount_threshold_minor,
+       any_value(b.expense_transactions) AS expense_transactions
+FROM d JOIN base b USING (user_id, currency) GROUP BY user_id, currency
+"""
+
+FLAGGED_TRANSACTIONS_SQL = f"""
+WITH d AS ({DETECT_ANOMALIES_SQL})
+SELECT user_id, currency, raw_source, row_seq, transaction_id, date, merchant_display, country,
+       list_transform(string_split(anomaly_reasons, ';'), lambda x: regexp_replace(x, '[<>].*$', '')) AS reasons,
+       amount / 100.0 AS amount_major
+FROM d WHERE is_anomaly
+"""

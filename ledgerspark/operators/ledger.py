@@ -153,3 +153,25 @@ SELECT user_id,
            AS base_candidates
 FROM ledger GROUP BY user_id
 """
+
+CONFORM_LEDGER_SQL = CONFORMED_LEDGER_SQL
+
+DROP_EMPTY_ROWS_SQL = "SELECT * FROM transactions WHERE date IS NOT NULL OR amount IS NOT NULL"
+
+FILTER_TRANSACTIONS_SQL = f"""
+WITH ledger AS ({CONFORMED_LEDGER_SQL})
+SELECT * FROM ledger WHERE currency = 'RUB' AND account = 'card_1'
+"""
+
+EXPENSE_ROWS_SQL = f"""
+WITH ledger AS ({CONFORMED_LEDGER_SQL})
+SELECT *, -amount AS expense_minor FROM ledger WHERE amount < 0
+"""
+
+PREVIEW_TRANSACTIONS_SQL = f"""
+WITH ledger AS ({CONFORMED_LEDGER_SQL}),
+r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY raw_source, row_seq) AS position FROM ledger)
+SELECT user_id, CAST(position AS INTEGER) AS position, transaction_id, date, merchant, description, category,
+       amount / 100.0 AS amount_major
+FROM r WHERE position <= 50
+"""

@@ -252,3 +252,21 @@ SELECT a.user_id, a.currency, a.anchor, a.window_start,
 FROM a LEFT JOIN ledger l USING (user_id, currency)
 GROUP BY a.user_id, a.currency, a.anchor, a.window_start
 """
+
+CONSOLIDATED_EXPENSES_BY_CATEGORY_SQL_TEMPLATE = """
+WITH ledger AS ({source}),
+per_cat AS (
+  SELECT user_id, base_currency, category, CAST(sum(-amount_base) AS BIGINT) AS expense_minor
+  FROM ledger WHERE amount_base < 0 GROUP BY user_id, base_currency, category),
+tot AS (SELECT user_id, base_currency, CAST(sum(expense_minor) AS BIGINT) AS total FROM per_cat GROUP BY ALL)
+SELECT p.user_id, p.base_currency, p.category, p.expense_minor, p.expense_minor / 100.0 AS expense_major,
+       {pct} AS share_percent
+FROM per_cat p JOIN tot t USING (user_id, base_currency)
+"""
+
+CONSOLIDATED_MONTHLY_EXPENSES_SQL_TEMPLATE = """
+WITH ledger AS ({source})
+SELECT user_id, base_currency, date_trunc('month', date) AS month, CAST(sum(-amount_base) AS BIGINT) AS expense_minor,
+       CAST(sum(-amount_base) AS BIGINT) / 100.0 AS expense_major, strftime(date_trunc('month', date), '%Y-%m') AS month_label
+FROM ledger WHERE amount_base < 0 AND date IS NOT NULL GROUP BY user_id, base_currency, date_trunc('month', date)
+"""
