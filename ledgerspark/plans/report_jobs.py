@@ -65,15 +65,14 @@ def dashboard_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def _as_of(spark: SparkSession, folder: str):
     """The report's generation time: the latest import into the ledger (reproducible)."""
-    return read_table(spark, folder, "transactions").agg(F.max("imported_at").alias("generated_at"))
+    return read_table(spark, folder, "transactions").select(F.max("imported_at")).scalar()
 
 
 def export_report(spark: SparkSession, folder: str) -> DataFrame:
     """Export every scope's report tables as CSV files; return the manifest."""
     out = new_run_dir(spark, "export")
     listing, tables = build_report(spark, folder, out)
-    as_of = _as_of(spark, folder)
-    manifest, warnings = rp.export_manifest(listing.crossJoin(F.broadcast(as_of)), tables, F.col("generated_at"))
+    manifest, warnings = rp.export_manifest(listing, tables, _as_of(spark, folder))
     files = rp.csv_files(tables).unionByName(rp.empty_csv_files(listing, tables))
     rp.write_files(files, f"{out}/files").write.parquet(f"{out}/written")
     manifest.write.parquet(f"{out}/manifest")
