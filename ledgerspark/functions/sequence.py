@@ -45,9 +45,12 @@ def with_previous(
     for c in carry_cols:
         lagged = lagged.withColumn(f"_lag_{c}", F.lag(c).over(w))
 
-    last = b.groupBy(*keys).agg(
-        F.max_by(F.struct(*carry_cols), F.struct(*order_cols)).alias("_last")
-    )
+    if carry_cols == [time_col] and order_cols == [time_col]:
+        # The last row's time is simply the bucket's latest time: a hash aggregate.
+        last_value = F.struct(F.max(time_col).alias(time_col))
+    else:
+        last_value = F.max_by(F.struct(*carry_cols), F.struct(*order_cols))
+    last = b.groupBy(*keys).agg(last_value.alias("_last"))
     wb = Window.partitionBy(*partition_cols).orderBy("_bucket")
     carry = last.select(*keys, F.lag("_last").over(wb).alias("_carry"))
 
