@@ -270,3 +270,35 @@ SELECT user_id, base_currency, date_trunc('month', date) AS month, CAST(sum(-amo
        CAST(sum(-amount_base) AS BIGINT) / 100.0 AS expense_major, strftime(date_trunc('month', date), '%Y-%m') AS month_label
 FROM ledger WHERE amount_base < 0 AND date IS NOT NULL GROUP BY user_id, base_currency, date_trunc('month', date)
 """
+
+
+def monthly_category_expenses(ledger: DataFrame, keys: list[str] = SCOPE, amount_column: str = "amount") -> DataFrame:
+    """Per scope, exact category and UTC month with dated expenses: the total (the trend behind growth advice)."""
+    per = (
+        ledger.where((F.col(amount_column) < 0) & F.col("date").isNotNull())
+        .groupBy(*keys, "category", F.date_trunc("month", F.col("date")).alias("month"))
+        .agg(F.sum(-F.col(amount_column)).cast("bigint").alias("expense_minor"))
+    )
+    return per.select(
+        *keys, "category", "month", "expense_minor",
+        minor_to_major(F.col("expense_minor")).alias("expense_major"),
+        F.date_format("month", "yyyy-MM").alias("month_label"),
+    )
+
+
+CASHFLOW_BY_ACCOUNT_SQL = f"""
+WITH ledger AS ({CONFORMED_LEDGER_SQL})
+SELECT user_id, currency, account,
+       CAST(coalesce(sum(-amount) FILTER (WHERE amount < 0), 0) AS BIGINT) AS expense_minor,
+       CAST(coalesce(sum(amount) FILTER (WHERE amount > 0), 0) AS BIGINT) AS income_minor,
+       CAST(coalesce(sum(amount) FILTER (WHERE amount > 0), 0) - coalesce(sum(-amount) FILTER (WHERE amount < 0), 0)
+            AS BIGINT) AS balance_minor
+FROM ledger GROUP BY user_id, currency, account
+"""
+
+MONTHLY_CATEGORY_EXPENSES_SQL = f"""
+WITH ledger AS ({CONFORMED_LEDGER_SQL})
+SELECT user_id, currency, category, date_trunc('month', date) AS month, CAST(sum(-amount) AS BIGINT) AS expense_minor,
+       CAST(sum(-amount) AS BIGINT) / 100.0 AS expense_major, strftime(date_trunc('month', date), '%Y-%m') AS month_label
+FROM ledger WHERE amount < 0 AND date IS NOT NULL GROUP BY user_id, currency, category, date_trunc('month', date)
+"""

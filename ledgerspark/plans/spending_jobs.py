@@ -202,3 +202,13 @@ def consolidated_period_comparison(spark: SparkSession, folder: str) -> DataFram
     return sp.period_comparison(
         fx.consolidated_view(converted), months=3, keys=_BASE_SCOPE, amount_column="amount_base"
     )
+
+
+def cashflow_by_account(spark: SparkSession, folder: str) -> DataFrame:
+    """Expense, income and balance per user, currency and account ('' for rows without one)."""
+    return sp.cashflow_totals(conformed(spark, folder), keys=["user_id", "currency", "account"])
+
+
+def monthly_category_expenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Expense totals per user, currency, category and UTC month."""
+    return sp.monthly_category_expenses(conformed(spark, folder))
