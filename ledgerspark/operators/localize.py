@@ -1,4 +1,4 @@
-"""Russian or English text for insight and anomaly rows, per user's language.
+"""Russian or English text for insight, anomaly and diagnostic rows, per user's language.
 
 Messages are looked up in small literal maps (a broadcastable expression,
 not a join), and money is written as '1234.50 RUB'.
@@ -27,6 +27,10 @@ MESSAGES = {
         "reason.rare_merchant": "Редкий получатель",
         "reason.country_switch": "Смена страны",
         "anomaly.message": "Подозрительная операция на {money}: {subject}",
+        "diagnostic.missing_rates.title": "Нет курса валюты",
+        "diagnostic.missing_rates.message": "Операции в {subject} не пересчитаны в {money}: курс не задан",
+        "diagnostic.invalid_rates.title": "Неверный курс",
+        "diagnostic.invalid_rates.message": "Курсы {subject} к {money} введены с ошибкой и не применяются",
     },
     "en": {
         "subscription_detected.title": "Recurring payment",
@@ -39,6 +43,10 @@ MESSAGES = {
         "reason.rare_merchant": "Rare merchant",
         "reason.country_switch": "Country switch",
         "anomaly.message": "Suspicious payment of {money}: {subject}",
+        "diagnostic.missing_rates.title": "Missing exchange rate",
+        "diagnostic.missing_rates.message": "Rows in {subject} were not converted to {money}: no rate is set",
+        "diagnostic.invalid_rates.title": "Invalid exchange rate",
+        "diagnostic.invalid_rates.message": "Rates of {subject} to {money} were entered wrongly and are not used",
     },
 }
 
@@ -97,3 +105,29 @@ def localize_flagged(flagged: DataFrame, languages: DataFrame) -> DataFrame:
         reasons.alias("title"),
         _fill(tr(lang, F.lit("anomaly.message")), F.col("merchant_display"), money_text(minor, F.col("currency"))).alias("message"),
     )
+
+
+def localize_diagnostics(coverage: DataFrame, languages: DataFrame) -> DataFrame:
+    """Conversion diagnostics (currencies without a rate, invalid rates) in each user's language.
+
+    ``coverage`` has the columns of the conversion coverage report; a row is
+    produced per user and kind of problem found.
+    """
+    j = coverage.join(languages, "user_id", "left").withColumn("language", F.coalesce("language", F.lit(DEFAULT_LANGUAGE)))
+    lang = F.col("language")
+    kinds = F.array(
+        F.struct(F.lit("missing_rates").alias("k"), F.col("missing_currencies").alias("codes")),
+        F.struct(F.lit("invalid_rates").alias("k"), F.col("invalid_currencies").alias("codes")),
+    )
+    rows = j.select("user_id", "base_currency", "language", F.posexplode(kinds).alias("ref", "d")).where(
+        F.size(F.col("d.codes")) > 0
+    )
+    key = F.concat(F.lit("diagnostic."), F.col("d.k"))
+    return rows.select(
+        "user_id", F.col("base_currency").alias("currency"), F.lit("diagnostic").alias("kind"),
+        F.col("ref").cast("bigint").alias("ref"), "language", F.col("d.k").alias("code"),
+        tr(lang, F.concat(key, F.lit(".title"))).alias("title"),
+        _fill(tr(lang, F.concat(key, F.lit(".message"))), F.array_join(F.col("d.codes"), ", "), F.col("base_currency")).alias(
+            "message"
+        ),
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerspark.operators import anomalies as an
 from ledgerspark.operators import budgets as bu
 from ledgerspark.operators import feedback as fb
+from ledgerspark.operators import fx
 from ledgerspark.operators import localize as lz
 from ledgerspark.operators import recurring as rc
 from ledgerspark.operators import reports as rp
@@ -90,11 +91,18 @@ def export_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def localize_results(spark: SparkSession, folder: str) -> DataFrame:
-    """Insight and anomaly rows as text in each user's language."""
+    """Insight, anomaly and conversion-diagnostic rows as text in each user's language."""
     ensure_utc(spark)
     ledger = conformed(spark, folder)
     users = read_table(spark, folder, "users")
     languages = users.select("user_id", lz.user_language(F.col("language")).alias("language"))
     flagged = an.flagged_transactions(an.detect_anomalies(ledger))
-    return lz.localize_insights(insights_of(ledger), languages).unionByName(lz.localize_flagged(flagged, languages))
+    quotes = read_table(spark, folder, "fx_quotes")
+    rates = fx.validate_rates(quotes)
+    coverage = fx.conversion_coverage(fx.convert_currency(ledger, rates, "RUB"), rates, quotes)
+    return (
+        lz.localize_insights(insights_of(ledger), languages)
+        .unionByName(lz.localize_flagged(flagged, languages))
+        .unionByName(lz.localize_diagnostics(coverage, languages))
+    )
 

@@ -56,3 +56,13 @@ def test_dashboard_listing_counts_each_table(spark, small):
 def test_report_slug_of_empty_name(spark):
     df = spark.createDataFrame([("!!!",)], "n string")
     assert df.select(rp.report_slug(F.col("n")).alias("s")).first().s == "report"
+
+
+def test_diagnostics_only_for_problems(spark):
+    coverage = spark.createDataFrame(
+        [("u1", "RUB", ["GBP"], []), ("u2", "RUB", [], [])],
+        "user_id string, base_currency string, missing_currencies array<string>, invalid_currencies array<string>",
+    )
+    langs = spark.createDataFrame([("u1", "en")], "user_id string, language string")
+    got = rows_of(lz.localize_diagnostics(coverage, langs), "user_id", "code", "message")
+    assert got == [("u1", "missing_rates", "Rows in GBP were not converted to RUB: no rate is set")]
