@@ -302,3 +302,22 @@ SELECT user_id, currency, category, date_trunc('month', date) AS month, CAST(sum
        CAST(sum(-amount) AS BIGINT) / 100.0 AS expense_major, strftime(date_trunc('month', date), '%Y-%m') AS month_label
 FROM ledger WHERE amount < 0 AND date IS NOT NULL GROUP BY user_id, currency, category, date_trunc('month', date)
 """
+
+CONSOLIDATED_PERIOD_COMPARISON_SQL_TEMPLATE = """
+WITH ledger AS (SELECT * FROM ({source}) WHERE amount_base IS NOT NULL),
+m AS (
+  SELECT user_id, base_currency,
+         CASE WHEN amount_base < 0 AND date IS NOT NULL THEN year(date) * 12 + month(date) - 1 END AS mi,
+         sum(CASE WHEN amount_base < 0 THEN -amount_base END) AS exp
+  FROM ledger GROUP BY ALL),
+l AS (SELECT *, max(mi) OVER (PARTITION BY user_id, base_currency) AS latest FROM m),
+a AS (
+  SELECT user_id, base_currency,
+         CAST(coalesce(sum(exp) FILTER (WHERE latest - mi BETWEEN 0 AND 2), 0) AS BIGINT) AS cur,
+         CAST(coalesce(sum(exp) FILTER (WHERE latest - mi BETWEEN 3 AND 5), 0) AS BIGINT) AS prev
+  FROM l GROUP BY user_id, base_currency)
+SELECT user_id, base_currency, 3 AS months, cur AS current_total_minor, prev AS previous_total_minor,
+       cur - prev AS delta_minor,
+       CASE WHEN prev <> 0 THEN {pct} END AS delta_percent
+FROM a
+"""
