@@ -24,10 +24,11 @@ _WORD_BASE = np.uint64(0xC2B2AE3D27D4EB4F)
 _CHUNK = 1 << 16
 
 
-def _powers(base: int, n: int) -> np.ndarray:
-    out = np.full(n, base, dtype=np.uint64)
-    out[0] = 1
-    return np.cumprod(out, dtype=np.uint64)
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``n`` powers of a fixed odd number, and their inverses, modulo 2 ** 64."""
+    out = np.ones((2, max(n, _CHUNK)), dtype=np.uint64)
+    out[0, 1:], out[1, 1:] = _BASE, pow(_BASE, -1, 2**64)
+    return tuple(np.cumprod(out, axis=1, dtype=np.uint64))
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -37,10 +38,14 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _word_numbers(
-    raw: np.ndarray, bounds: np.ndarray, up: np.ndarray, down: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The number of each word of texts that lie end to end, and where each text's words begin."""
+def numbered_words(
+    raw: np.ndarray, bounds: np.ndarray, up: np.ndarray, down: np.ndarray, ignored_end: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and number of each word of texts that lie end to end between ``bounds``.
+
+    ``up`` and ``down`` are ``powers(len(raw))`` or longer. A last byte for which ``ignored_end`` is
+    true doesn't count in a word's number.
+    """
     inside = ~_SPACE[raw]
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
@@ -51,10 +56,12 @@ def _word_numbers(
     starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
     total = np.zeros(len(raw) + 1, np.uint64)
     np.cumsum(_BYTES[raw] * up[: len(raw)], out=total[1:])
-    return mix((total[ends] - total[starts]) * down[starts]), np.searchsorted(starts, bounds)
+    counted = ends if ignored_end is None else ends - ignored_end[raw[ends - 1]]
+    return starts, ends, mix((total[counted] - total[starts]) * down[starts])
 
 
-def _chunks(texts: Iterable[str | None]) -> Iterator[list[bytes]]:
+def chunks(texts: Iterable[str | None]) -> Iterator[list[bytes]]:
+    """The texts as bytes, a few at a time."""
     held, size = [], 0
     for text in texts:
         raw = (text or "").encode()
@@ -73,11 +80,13 @@ def shingle_sets(texts: Iterable[str | None], words: int = SHINGLE_WORDS) -> Ite
     A text with fewer words is one shingle; a text without words, or null, has none.
     """
     up = down = np.empty(0, np.uint64)
-    for held in _chunks(texts):
+    for held in chunks(texts):
         raw = np.frombuffer(b"".join(held), dtype=np.uint8)
         if len(raw) > len(up):
-            up, down = (_powers(x, max(_CHUNK, len(raw))) for x in (_BASE, pow(_BASE, -1, 2**64)))
-        numbers, at = _word_numbers(raw, np.cumsum([0, *map(len, held)]), up, down)
+            up, down = powers(len(raw))
+        bounds = np.cumsum([0, *map(len, held)])
+        starts, _, numbers = numbered_words(raw, bounds, up, down)
+        at = np.searchsorted(starts, bounds)
         n = max(0, len(numbers) - words + 1)
         total = np.zeros(n, np.uint64)
         for k in range(words if n else 0):
