@@ -127,6 +127,19 @@ def remove_shared_lines(documents: DataFrame) -> DataFrame:
     )
 
 
+def drop_shared_lines(documents: DataFrame) -> DataFrame:
+    """The documents, with all their columns, without shared lines and without those that have no words left.
+
+    ``n_chars``, if there is such a column, follows the text. Rows that had no words before stay.
+    """
+    row = F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("row")
+    rows = without_spans(documents.select("doc_id", "text", row), aligned_blocks(documents.select("doc_id", "text")))
+    own = {"text": F.col("kept_text"), "n_chars": F.length("kept_text").cast("long")}
+    return rows.where(F.col("removed").isNull() | F.col("kept_text").rlike(r"[^\x20\x09-\x0D]")).select(
+        *(own.get(c, F.col(f"row.`{c}`")).alias(c) for c in documents.columns)
+    )
+
+
 def documents_without_shared_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the blocks of lines that an earlier document has."""
     return remove_shared_lines(spark.read.parquet(f"{folder}/documents.parquet"))

@@ -199,6 +199,28 @@ def similar_texts(
     )
 
 
+def one_of_each_group(documents: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:
+    """The documents without near-duplicates: of each group, the row with the smallest ``doc_id`` stays.
+
+    All columns are kept. Rows without words stay, and of repeated rows one does.
+    """
+    first = F.min(F.struct(F.isnull("doc_id").alias("last"), "doc_id", "text_key")).alias("x")
+    groups = similar_texts(documents, words, percent).where("component is not null")
+    chosen = groups.groupBy("component").agg(first).select(F.col("x.doc_id").alias("d"), F.col("x.text_key").alias("t"))
+    rows = documents.select(
+        F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("row"), "doc_id", F.xxhash64("text").alias("text_key")
+    )
+    wordless = ~F.coalesce(F.col("row.text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    repeated = Window.partitionBy("doc_id", "text_key").orderBy(F.lit(1))
+    kept = (
+        rows.where(~wordless)
+        .join(chosen, F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("text_key") == F.col("t")), "left_semi")
+        .withColumn("copy", F.row_number().over(repeated))
+        .where("copy = 1")
+    )
+    return kept.select("row.*").union(rows.where(wordless).select("row.*"))
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's shingle count and the smallest id of its group of near-duplicates."""
     documents = spark.read.parquet(f"{folder}/documents.parquet")
