@@ -7,8 +7,9 @@ can differ, so two similar sets agree on a whole range and meet there; a passage
 share seldom fills a range alone. Sets of up to ``SMALL_SET`` shingles leave their first shingles
 as keys instead (prefix filter).
 
-Of the texts that meet, each is first compared with the first one. Links among these join most
-copies, and only texts that are still in different components are compared with each other. A
+Of the texts that meet, each is first compared with the first one and with the next one in a random
+order. Links among these join nearly all copies, and only texts that are still in different
+components are compared with each other. A
 parity sketch gives a lower bound of the difference of two sets and discards dissimilar pairs
 inside the join; what remains is counted exactly in a prefix tree of the full sets.
 """
@@ -48,8 +49,9 @@ def range_keys(own: np.ndarray, percent: int) -> np.ndarray:
 
 
 def parity_sketch(own: np.ndarray) -> np.ndarray:
-    """Bit i tells whether an odd number of shingles fell into cell i; there is a cell per shingle or two."""
-    cells = max(64, 1 << (max(1, len(own)) - 1).bit_length())
+    """Bit i tells whether an odd number of shingles fell into cell i. Large sets have one or two cells per
+    shingle, small ones, of which there are more, twice as many."""
+    cells = max(64, (1 + (len(own) <= 512)) << (max(1, len(own)) - 1).bit_length())
     odd = np.bincount((own & np.uint64(cells - 1)).astype(np.int64), minlength=cells).astype(np.uint8) & 1
     return np.packbits(odd, bitorder="little").view(np.int64)
 
@@ -151,6 +153,7 @@ def similar_texts(
     same_place = Window.partitionBy("place")
     place = profiles.select(F.explode("ranges").alias("place"), "node")
     first, last = F.min("node").over(same_place), F.max("node").over(same_place)
+    following = F.lead("node").over(same_place.orderBy(F.xxhash64("place", "node")))
     met = stored(
         place.select("place", "node", first.alias("first"), last.alias("last"))
         .where("first <> last")
@@ -163,7 +166,13 @@ def similar_texts(
         a, b = (sets.select(F.col("node").alias(x), "n_shingles", "sketch").alias(x) for x in ("a", "b"))
         return pairs.join(b, "b").join(a, "a").where(_can_be_similar(percent)).select(F.col("a"), F.col("b"))
 
-    pairs = met.where("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
+    pairs = (
+        met.withColumn("following", following)
+        .select("node", F.explode(F.array("first", "following")).alias("other"))
+        .where("node <> other")
+        .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
+        .distinct()
+    )
     links = stored(_verified(stored(candidates(pairs), "first_pairs"), sets, texts, words, percent), "first_links")
     joined = components(links, "first_components")
 
