@@ -74,6 +74,8 @@ def aligned_blocks(documents: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("rank", F.col("unit").alias("place"), "times")).alias("first"), F.count("*").alias("documents"))
         .where("documents > 1")
     )
+    # Stored, so that the join deals both sides anew and can split a very common line.
+    known = stored(known, "shared_lines")
     again = once.join(known, "digest").where("rank > first.rank").select(
         "doc_id", "text_key", "unit", "times", "n_words", "documents", "first"
     )

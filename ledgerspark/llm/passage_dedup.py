@@ -22,7 +22,9 @@ def repeated_passages(documents: DataFrame, least_words: int = LEAST_WORDS) -> D
     units = stored(text_units(documents, sentences=True), "sentences")
     rank = F.struct(F.isnull("doc_id").alias("last"), "doc_id", "text_key", "unit")
     known = units.groupBy("digest").agg(F.min(rank).alias("first"), F.count("*").alias("n")).where("n > 1")
-    again = units.join(known.select("digest", "first"), "digest").where(rank > F.col("first"))
+    # Stored, so that the join deals both sides anew and can split a very common sentence.
+    known = stored(known.select("digest", "first"), "repeated_sentences")
+    again = units.join(known, "digest").where(rank > F.col("first"))
     in_text = Window.partitionBy("doc_id", "text_key")
     return (
         again.dropDuplicates(["doc_id", "text_key", "unit"])
