@@ -24,6 +24,9 @@ LABELLED_BLOCKS = """
 1 1.0 0 0.0 1 1.0 -1 0
 1 1.0 1 1.0 9 0.0 -1 0
 12 0.0 1 1.0 8 0.0 -1 0
+10 0.0 1 1.0 90 0.0 -1 0
+6 0.0 1 1.0 40 0.0 -1 0
+15 0.0 0 0.0 30 0.0 -1 0
 40 0.0 9 0.0 60 0.0 -1 0
 120 0.0 60 0.0 14 0.0 -1 0
 14 0.1 90 0.0 0 0.0 -1 0
@@ -51,6 +54,12 @@ LABELLED_BLOCKS = """
 6 0.0 8 0.0 0 0.0 0 0
 7 0.0 3 0.5 5 0.0 0 0
 9 0.1 2 1.0 7 0.5 0 0
+3 1.0 80 0.0 2 1.0 0 0
+2 1.0 60 0.0 90 0.0 0 0
+30 0.9 70 0.0 60 0.0 0 0
+24 0.7 90 0.0 80 0.1 0 0
+5 0.0 90 0.0 2 1.0 0 0
+4 0.0 3 0.0 4 0.0 0 0
 7 0.0 4 1.0 70 0.0 0 1
 6 0.0 50 0.0 80 0.0 0 1
 3 0.0 45 0.0 60 0.0 0 1
@@ -62,6 +71,11 @@ LABELLED_BLOCKS = """
 22 0.2 60 0.0 4 1.0 0 1
 18 0.0 80 0.0 5 0.0 0 1
 30 0.0 5 0.0 6 0.0 0 1
+40 0.0 2 1.0 36 0.0 0 1
+50 0.0 0 0.0 0 0.0 0 1
+80 0.0 1 1.0 3 1.0 0 1
+28 0.1 4 1.0 2 1.0 0 1
+100 0.2 5 0.0 200 0.0 0 1
 """
 
 #: Text inside these elements is never shown as part of a page's text.

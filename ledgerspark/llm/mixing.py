@@ -171,7 +171,13 @@ def mixed_texts(documents: DataFrame) -> DataFrame:
     most = F.array_max(F.transform("parts", lambda x: x["times"]))
     words = F.regexp_extract_all("row.text", F.lit(_WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
     chosen = F.filter("parts", lambda x: x["times"] >= F.col("turn"))
-    text = F.array_join(F.flatten(F.transform(chosen, lambda x: F.slice("words", x["start"].cast("int") + 1, x["words"].cast("int")))), "")
+
+    def piece(x: Column) -> Column:
+        own = F.array_join(F.slice("words", x["start"].cast("int") + 1, x["words"].cast("int")), "")
+        # The text's last word may have no white space after it, and another piece may follow.
+        return F.when(x["start"] + x["words"] == F.size("words"), F.concat(own, F.lit("\n"))).otherwise(own)
+
+    text = F.rtrim(F.array_join(F.transform(chosen, piece), ""), F.lit(" \t\n\x0b\f\r"))
     out = (
         rows.join(plan, same)
         .withColumn("words", words)

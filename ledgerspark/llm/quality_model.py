@@ -58,8 +58,8 @@ def labelled_sample(documents: DataFrame, labels: DataFrame) -> tuple[np.ndarray
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])
     kind = labels.schema["quality"].dataType.simpleString()
     rows = map_rows(texts, convert, f"shares binary, quality {kind}").collect()
-    features = np.frombuffer(b"".join(r.shares for r in rows), np.float32).reshape(len(rows), -1)
-    return features.astype(float), np.array([r.quality for r in rows], float)
+    features = [np.frombuffer(r.shares, np.float32).astype(float) for r in rows]
+    return np.array(features), np.array([r.quality for r in rows], float)
 
 
 def _log_odds(p: Column) -> Column:
