@@ -153,7 +153,7 @@ def similar_texts(
     same_place = Window.partitionBy("place")
     place = profiles.select(F.explode("ranges").alias("place"), "node")
     first, last = F.min("node").over(same_place), F.max("node").over(same_place)
-    following = F.lead("node").over(same_place.orderBy(F.xxhash64("place", "node")))
+    following = F.lead("node").over(same_place.orderBy(F.xxhash64(F.col("place") % 8, "node")))
     met = stored(
         place.select("place", "node", first.alias("first"), last.alias("last"))
         .where("first <> last")
