@@ -117,7 +117,7 @@ def budget_minor(text: Column) -> Column:
 # an optional time after ' ' or 'T', and an optional zone (ISO form only).
 _DATE = (
     r"^(\d{1,4})([-./])(\d{1,2})\2(\d{1,4})"
-    r"(?:[ T](\d{1,2}):(\d{2})(?::(\d{2})(\.\d+)?)?)?"
+    r"(?:[ T](\d{2}):(\d{2})(?::([0-5]\d)(\.\d+)?)?)?"
     r"(Z|[+-]\d{2}:\d{2})?$"
 )
 

@@ -1,104 +1,85 @@
 """Ledger rows from the text of PDF bank statement pages.
 
-Pages of a document are read in order as one stream of lines, so a record may
-cross a page. A record starts at a line holding 'dd.MM.yyyy HH:mm <auth code>';
-its body is the following lines up to the next record. All steps are native:
-``posexplode`` of lines, a running sum of record starts per document as the
-record id, and per-record regular expressions.
+A document's pages are one stream of lines. A line that opens with a date, a time and an operation code
+is the heading of a record: bank category, amount and balance follow. The lines below it, on this page or
+the next, say where the money went.
 """
 
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.text import utrim
 
-# Lines containing any of these service texts are dropped before parsing.
-SERVICE_LINE_MARKERS = [
-    "Страница", "Выписка по платёжному счёту", "Для проверки", "1. Зайдите", "2. Нажмите", "3. Получите",
-    "Продолжение на следующей странице",
+# Lines with these texts belong to the page, not to a record.
+PAGE_TEXTS = [
+    "Выписка по платёжному счёту", "ДАТА ОПЕРАЦИИ (МСК)", "Описание операции", "Сумма в валюте операции",
+    "Продолжение на следующей странице", "Дата обработки", "Действителен до", "Для проверки", "Страница",
+    "1. Зайдите", "2. Нажмите", "3. Получите",
 ]
-# A record's text is cut at the first of these footer phrases.
-FOOTER_PHRASES = [
-    "Продолжение на следующей странице", "Для проверки подлинности документа", "Действителен до",
-    "ДАТА ОПЕРАЦИИ (МСК)", "Дата обработки", "Описание операции", "Сумма в валюте операции",
-]
-# Operation markers that split the merchant from the description.
-CARD_MARKER = "Операция по карте"
-ACCOUNT_MARKER = "Операция по счету"
-# Phrases in the description that make an amount a credit.
-CREDIT_PHRASES = ["Перевод на карту", "Перевод от", "Возврат покупки", "Пополнение", "Поступление"]
-
-RECORD_START = r"(\d{2}\.\d{2}\.\d{4}\s+\d{2}:\d{2})\s+(\d+)\s+"
-AMOUNT = r"(\+?[\d\s]+,\d{2})"
+# Where a record's text turns from the merchant to the kind of operation.
+OPERATIONS = ["Операция по карте", "Операция по счету"]
+# Kinds of operation that bring money in.
+INCOMING = ["Перевод на карту", "Перевод от", "Возврат покупки", "Пополнение", "Поступление"]
 
+_HEADING = r"^\d\d\.\d\d\.\d{4} \d\d:\d\d \d+ "
+_MONEY = r"\+?\d+(?: \d{3})*,\d\d(?!\d)"
 
-def _any_of(phrases: list[str]) -> str:
-    return "|".join(re.escape(p) for p in phrases)
 
-
-def _split_at(desc: Column, marker: str) -> tuple[Column, Column]:
-    parts = F.split(desc, re.escape(marker))
-    merchant = utrim(F.element_at(parts, 1))
-    rest = F.concat(F.lit(marker), F.coalesce(utrim(F.element_at(parts, 2)), F.lit("")))
-    return merchant, rest
+def _contains_any(text: Column, phrases: list[str]) -> Column:
+    return reduce(Column.__or__, (F.contains(text, F.lit(p)) for p in phrases))
 
 
 def parse_statement_pages(pages: DataFrame) -> DataFrame:
-    """One row per record with an amount: date, signed amount, merchant, description, bank category."""
-    p = pages.dropDuplicates(["doc_path", "page_no"])
-    lines = p.select(
-        "doc_path", "user_id", "page_no", F.posexplode(F.split(F.col("text"), "\n")).alias("line_no", "raw")
-    ).select("doc_path", "user_id", "page_no", "line_no", utrim(F.col("raw")).alias("line"))
-    lines = lines.where((F.col("line") != "") & ~F.col("line").rlike(_any_of(SERVICE_LINE_MARKERS)))
-    start = F.col("line").rlike(RECORD_START)
-    w = Window.partitionBy("doc_path").orderBy("page_no", "line_no").rowsBetween(Window.unboundedPreceding, 0)
-    lines = lines.withColumn("record_no", F.sum(start.cast("int")).over(w)).where(F.col("record_no") > 0)
-
-    records = lines.groupBy("doc_path", "user_id", "record_no").agg(
-        F.array_sort(F.collect_list(F.struct("page_no", "line_no", "line"))).alias("ls")
+    """One row per record with an amount: date, signed amount, merchant, description and bank category.
+
+    A date that doesn't exist is null. Records are numbered per document in the order of its pages.
+    """
+    in_order = Window.partitionBy("doc_path").orderBy("page_no", "line_no")
+    lines = (
+        pages.dropDuplicates(["doc_path", "page_no"])
+        .select("doc_path", "user_id", "page_no", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+        .withColumn("line", utrim(F.regexp_replace("line", r"[\s\u00A0]+", " ")))
+        .where((F.col("line") != "") & ~_contains_any(F.col("line"), PAGE_TEXTS))
+        .withColumn("heading", F.concat("line", F.lit(" ")).rlike(_HEADING))
+        .withColumn("record", F.count_if("heading").over(in_order))
+        .where("record > 0")
+    )
+    below = F.when(~F.col("heading"), F.struct("page_no", "line_no", "line"))
+    records = lines.groupBy("doc_path", "user_id", "record").agg(
+        F.max(F.when(F.col("heading"), F.col("line"))).alias("heading"),
+        F.array_join(F.transform(F.sort_array(F.collect_list(below)), lambda x: x["line"]), " ").alias("text"),
     )
-    first = F.col("ls")[0]["line"]
-    body = utrim(F.array_join(F.transform(F.slice(F.col("ls"), 2, 1 << 20), lambda x: x["line"]), " "))
-    date_text = F.regexp_extract(first, RECORD_START, 1)
-    rest = utrim(F.regexp_replace(first, "^.*?" + RECORD_START, ""))
-    amount_text = F.regexp_extract(rest, AMOUNT, 1)
-    category = utrim(F.regexp_extract(rest, "(?s)^(.*?)" + AMOUNT, 1))
-    after_amount = utrim(F.regexp_extract(rest, "(?s)^.*?" + AMOUNT + "(.*)$", 2))
-    described = F.when(body != "", body).otherwise(after_amount)
-    cut = utrim(F.regexp_replace(described, "(?s)(" + _any_of(FOOTER_PHRASES) + ").*$", ""))
-
-    card_m, card_d = _split_at(cut, CARD_MARKER)
-    acc_m, acc_d = _split_at(cut, ACCOUNT_MARKER)
-    has_card = F.instr(cut, CARD_MARKER) > 0
-    has_acc = F.instr(cut, ACCOUNT_MARKER) > 0
-    merchant_part = F.when(has_card, card_m).when(has_acc, acc_m).otherwise(cut)
-    description = F.when(has_card, card_d).when(has_acc, acc_d).otherwise(F.lit(""))
-    merchant = utrim(F.regexp_replace(merchant_part, r"^\d{2}\.\d{2}\.\d{4}\s+", ""))
-    magnitude = F.regexp_replace(F.regexp_replace(amount_text, r"[\s+]", ""), ",", ".").try_cast("decimal(20,2)")
-    credit = F.contains(amount_text, F.lit("+")) | description.rlike(_any_of(CREDIT_PHRASES))
-    minor = (magnitude * 100).cast("bigint")
-    raw_source = F.regexp_extract(F.col("doc_path"), r"([^/]*)$", 1)
 
-    parsed = records.select(
-        "doc_path", "user_id", "record_no",
-        F.to_timestamp(date_text, "dd.MM.yyyy HH:mm").alias("date"),
-        F.when(credit, minor).otherwise(-minor).alias("amount"),
-        F.when(merchant != "", merchant).otherwise(F.lit("Unknown")).alias("merchant"),
-        description.alias("description"),
-        category.alias("bank_category"),
-        raw_source.alias("raw_source"),
-        (amount_text != "").alias("_has_amount"),
+    words = F.split("heading", " ", 4)
+    read = (
+        records.withColumns({"at": F.concat_ws(" ", words[0], words[1]), "money": F.coalesce(F.get(words, 3), F.lit(""))})
+        .withColumn("amount_text", F.get(F.regexp_extract_all("money", F.lit(_MONEY), F.lit(0)), 0))
+        .where("amount_text is not null")
+        .withColumn("text", F.regexp_replace("text", r"^\d\d\.\d\d\.\d{4} ", ""))
+        .withColumn("turn", F.regexp_instr("text", F.lit("|".join(map(re.escape, OPERATIONS)))))
     )
-    kept = parsed.where(F.col("_has_amount")).drop("_has_amount")
-    seq = F.row_number().over(Window.partitionBy("doc_path").orderBy("record_no"))
-    return kept.select(
-        "user_id", "doc_path",
-        F.concat(F.col("raw_source"), F.lit(":"), seq.cast("string")).alias("transaction_id"),
-        "raw_source",
-        seq.cast("bigint").alias("row_seq"),
-        "date", "amount", F.lit("RUB").alias("currency"), "merchant", "description", "bank_category",
+    turn = F.col("turn")
+    merchant = utrim(F.when(turn > 0, F.substring(F.col("text"), F.lit(1), turn - 1)).otherwise(F.col("text")))
+    description = F.when(turn > 0, F.substring(F.col("text"), turn, F.length("text"))).otherwise("")
+    minor = F.regexp_replace("amount_text", r"\D", "").try_cast("bigint")
+    incoming = F.startswith("amount_text", F.lit("+")) | _contains_any(description, INCOMING)
+    number = F.row_number().over(Window.partitionBy("doc_path").orderBy("record"))
+    file_name = F.element_at(F.split("doc_path", "/"), -1)
+    return read.select(
+        "user_id",
+        "doc_path",
+        F.concat(file_name, F.lit(":"), number.cast("string")).alias("transaction_id"),
+        file_name.alias("raw_source"),
+        number.cast("bigint").alias("row_seq"),
+        F.try_to_timestamp("at", F.lit("dd.MM.yyyy HH:mm")).alias("date"),
+        F.when(incoming, minor).otherwise(-minor).alias("amount"),
+        F.lit("RUB").alias("currency"),
+        F.when(merchant != "", merchant).otherwise("Unknown").alias("merchant"),
+        description.alias("description"),
+        utrim(F.split_part("money", "amount_text", F.lit(1))).alias("bank_category"),
     )

@@ -9,6 +9,7 @@ parsing amounts and dates, generating ids, reporting) is native Spark.
 
 from __future__ import annotations
 
+import csv
 import io
 import re
 import sys
@@ -83,52 +84,20 @@ def sniff_delimiter(header: str) -> str:
 
 def split_records(text: str, delimiter: str) -> list[list[str]]:
     """Delimited records: quotes at a cell's start enclose delimiters and line breaks,
-    a doubled quote inside is one quote; white-space-only lines are skipped."""
-    records: list[list[str]] = []
-    cells: list[str] = []
-    cur: list[str] = []
-    raw_blank = True
-    at_start = True
-    quoted = False
-    i, n = 0, len(text)
-    while i < n:
-        ch = text[i]
-        if quoted:
-            if ch == '"':
-                if i + 1 < n and text[i + 1] == '"':
-                    cur.append('"')
-                    i += 1
-                else:
-                    quoted = False
-            else:
-                cur.append(ch)
-            raw_blank = False
-        elif ch == '"' and at_start:
-            quoted = True
-            at_start = False
-            raw_blank = False
-        elif ch == delimiter:
-            cells.append("".join(cur))
-            cur = []
-            at_start = True
-            raw_blank = False
-        elif ch in "\r\n":
-            if ch == "\r" and i + 1 < n and text[i + 1] == "\n":
-                i += 1
-            cells.append("".join(cur))
-            if not raw_blank:
-                records.append(cells)
-            cells, cur, raw_blank, at_start = [], [], True, True
-        else:
-            cur.append(ch)
-            at_start = False
-            if not ch.isspace():
-                raw_blank = False
-        i += 1
-    if cur or cells or not raw_blank:
-        cells.append("".join(cur))
-        if not raw_blank:
+    a doubled quote inside is one quote; lines of white space alone are skipped."""
+    csv.field_size_limit(2**31 - 1)
+    taken: list[str] = []
+
+    def lines() -> Iterator[str]:
+        for line in io.StringIO(text, newline=""):
+            taken.append(line)
+            yield line
+
+    records = []
+    for cells in csv.reader(lines(), delimiter=delimiter):
+        if any(line.strip() for line in taken):
             records.append(cells)
+        taken.clear()
     return records
 
 
@@ -153,29 +122,36 @@ def _number_text(v: str) -> str:
 
 
 def read_workbook(content: bytes) -> list[list[str]] | None:
-    """Rows of the first worksheet as text cells, padded to the widest row; None if unreadable."""
+    """Rows of the first worksheet as text cells, padded to the widest row.
+
+    None if the workbook is damaged in any way, so that no file can fail the job for the others.
+    """
     try:
-        zf = zipfile.ZipFile(io.BytesIO(content))
-        names = set(zf.namelist())
-        shared: list[str] = []
-        if "xl/sharedStrings.xml" in names:
-            root = ElementTree.fromstring(zf.read("xl/sharedStrings.xml"))
-            for si in root.findall("m:si", _NS):
-                shared.append("".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")))
-        sheet = "xl/worksheets/sheet1.xml"
-        if "xl/workbook.xml" in names and "xl/_rels/workbook.xml.rels" in names:
-            wb = ElementTree.fromstring(zf.read("xl/workbook.xml"))
-            first = wb.find("m:sheets/m:sheet", _NS)
-            rels = ElementTree.fromstring(zf.read("xl/_rels/workbook.xml.rels"))
-            if first is not None:
-                rid = first.get(_REL_NS)
-                for rel in rels:
-                    if rel.get("Id") == rid:
-                        target = rel.get("Target", "")
-                        sheet = target.lstrip("/") if target.startswith("/") else "xl/" + target
-        root = ElementTree.fromstring(zf.read(sheet))
-    except (zipfile.BadZipFile, KeyError, ElementTree.ParseError, OSError, ValueError):
+        return _worksheet_rows(content)
+    except Exception:
         return None
+
+
+def _worksheet_rows(content: bytes) -> list[list[str]]:
+    zf = zipfile.ZipFile(io.BytesIO(content))
+    names = set(zf.namelist())
+    shared: list[str] = []
+    if "xl/sharedStrings.xml" in names:
+        root = ElementTree.fromstring(zf.read("xl/sharedStrings.xml"))
+        for si in root.findall("m:si", _NS):
+            shared.append("".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")))
+    sheet = "xl/worksheets/sheet1.xml"
+    if "xl/workbook.xml" in names and "xl/_rels/workbook.xml.rels" in names:
+        wb = ElementTree.fromstring(zf.read("xl/workbook.xml"))
+        first = wb.find("m:sheets/m:sheet", _NS)
+        rels = ElementTree.fromstring(zf.read("xl/_rels/workbook.xml.rels"))
+        if first is not None:
+            rid = first.get(_REL_NS)
+            for rel in rels:
+                if rel.get("Id") == rid:
+                    target = rel.get("Target", "")
+                    sheet = target.lstrip("/") if target.startswith("/") else "xl/" + target
+    root = ElementTree.fromstring(zf.read(sheet))
     rows: list[list[str]] = []
     for row in root.iter(f"{{{_NS['m']}}}row"):
         values: dict[int, str] = {}
@@ -245,13 +221,21 @@ def _decode_one(path: str, user_id: str, content: bytes | None) -> list[dict]:
     return out
 
 
+#: Decoded rows leave a task when it holds so many, after the file that reached it.
+ROWS_AT_ONCE = 5000
+
+
 def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     cols = [c.split(" ")[0] for c in DECODED_SCHEMA.split(", ")]
     for batch in batches:
         out: list[dict] = []
         for path, user_id, content in zip(batch["path"], batch["user_id"], batch["content"]):
             out.extend(_decode_one(path, user_id, content))
-        yield pd.DataFrame(out, columns=cols)
+            if len(out) >= ROWS_AT_ONCE:
+                yield pd.DataFrame(out, columns=cols)
+                out = []
+        if out:
+            yield pd.DataFrame(out, columns=cols)
 
 
 def decode_statement_files(files: DataFrame) -> DataFrame:
