@@ -14,11 +14,12 @@ from ledgerspark.operators import anomalies as an
 from ledgerspark.operators import ledger as lg
 from ledgerspark.sources.tables import read_table
 
+# Made up for the tests.
 ROWS = [
-    dict(date="2026-03-01 10:00", amount=-10000, merchant="Пятёрочка", country="RU"),
-    dict(date="2026-03-01 20:00", amount=-12000, merchant="Пятёрочка", country="RU"),
-    dict(date="2026-03-02 08:00", amount=-90000, merchant="Unknown Store", country="US"),
-    dict(date="2026-03-04 08:00", amount=1500000, merchant="Employer", country="RU"),
+    dict(date="2025-07-04 09:00", amount=-2000, merchant="Corner Cafe", country="PT"),
+    dict(date="2025-07-04 18:00", amount=-3000, merchant="Corner Cafe", country="PT"),
+    dict(date="2025-07-05 07:00", amount=-40000, merchant="Boat Hire", country="ES"),
+    dict(date="2025-07-07 07:00", amount=250000, merchant="Pottery Works", country="PT"),
 ]
 
 
@@ -29,14 +30,14 @@ def _flags(df):
 def test_baseline(spark):
     ledger = lg.conform_ledger(ledger_rows(spark, ROWS))
     b = an.user_baseline(ledger).collect()[0]
-    assert (b.expense_transactions, b.avg_expense_minor, b.high_amount_threshold_minor) == (3, 37333, 111999)
+    assert (b.expense_transactions, b.avg_expense_minor, b.high_amount_threshold_minor) == (3, 15000, 45000)
 
 
 def test_all_three_flags_with_tight_thresholds(spark):
     ledger = lg.conform_ledger(ledger_rows(spark, ROWS))
     t = an.AnomalyThresholds(Decimal("2"), Decimal("0.10"), 1, 24)
     assert _flags(an.detect_anomalies(ledger, t)) == {
-        "t1": (0, ""), "t2": (0, ""), "t3": (3, "high_amount>74666;rare_merchant;country_switch"), "t4": (0, ""),
+        "t1": (0, ""), "t2": (0, ""), "t3": (3, "high_amount>30000;rare_merchant;country_switch"), "t4": (0, ""),
     }
 
 
