@@ -25,7 +25,7 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: How text is cut before merging; no token crosses a cut.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A worker remembers the tokens of so many different cuts.
-REMEMBERED = 150_000
+REMEMBERED = 400_000
 
 _AS_CHARACTER = {i: chr(0x100 + i) for i in range(256)}
 
