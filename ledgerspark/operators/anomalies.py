@@ -118,22 +118,34 @@ def flag_country_switch(ledger: DataFrame, thresholds: AnomalyThresholds = DEFAU
     )
 
 
-def detect_anomalies(ledger: DataFrame, thresholds: AnomalyThresholds = DEFAULT, keys: list[str] = SCOPE) -> DataFrame:
+def detect_anomalies(
+    ledger: DataFrame,
+    thresholds: AnomalyThresholds = DEFAULT,
+    keys: list[str] = SCOPE,
+    baseline_ledger: DataFrame | None = None,
+    carry: tuple[str, ...] = (),
+) -> DataFrame:
     """Every row with its three flags, score and ';'-joined reasons.
 
     The country flag is computed on the eligible rows and the other rows are
     added back unflagged, so exact repeats keep their own flags.
+
+    Averages and merchant shares come from ``baseline_ledger`` when given, else
+    from the judged rows themselves. A merchant that the baseline's expenses do
+    not know is rare; a scope without expenses there has no rare merchants.
+    ``carry`` names further ledger columns to return.
     """
+    judged_by = ledger if baseline_ledger is None else baseline_ledger
     chained = _switch_chain(ledger, thresholds, keys).drop("prev_country", "prev_date")
     others = ledger.where(F.col("date").isNull() | (F.col("country") == "")).withColumn("_switch", F.lit(False))
     rows = chained.unionByName(others)
-    base = user_baseline(ledger, thresholds, keys).select(*keys, "high_amount_threshold_minor")
-    prof = merchant_profile(ledger, thresholds, keys).select(*keys, "merchant_display", "is_rare")
+    base = user_baseline(judged_by, thresholds, keys).select(*keys, "high_amount_threshold_minor", "expense_transactions")
+    prof = merchant_profile(judged_by, thresholds, keys).select(*keys, "merchant_display", "is_rare")
     j = rows.join(base, keys, "left").join(prof, keys + ["merchant_display"], "left")
     is_exp = F.col("amount") < 0
     thr = F.col("high_amount_threshold_minor")
     high = F.coalesce(is_exp & (thr > 0) & (-F.col("amount") > thr), F.lit(False))
-    rare = F.coalesce(is_exp & F.col("is_rare"), F.lit(False))
+    rare = F.coalesce(is_exp & F.coalesce(F.col("is_rare"), F.col("expense_transactions") > 0), F.lit(False))
     switch = F.col("_switch")
     score = high.cast("int") + rare.cast("int") + switch.cast("int")
     reasons = F.concat_ws(
@@ -151,6 +163,7 @@ def detect_anomalies(ledger: DataFrame, thresholds: AnomalyThresholds = DEFAULT,
         score.alias("anomaly_score"),
         (score > 0).alias("is_anomaly"),
         reasons.alias("anomaly_reasons"),
+        *carry,
     )
 
 

@@ -152,10 +152,12 @@ def normalize_fields(bound: DataFrame, default_currency: str = "RUB") -> DataFra
     )
 
 
-def assign_transaction_ids(bound: DataFrame) -> DataFrame:
-    """Bank id when given, else '<raw_source>:<n>' counting blank-id rows of the file from 1.
+def with_transaction_id(bound: DataFrame) -> DataFrame:
+    """Add raw_source, transaction_id and whether the file gave the id (``_id_given``).
 
-    The counter is a running sum per file; a statement file is a bounded unit.
+    The id is the bank's when given, else '<raw_source>:<n>' counting blank-id
+    rows of the file from 1. The counter is a running sum per file; a statement
+    file is a bounded unit.
     """
     raw_source = F.regexp_extract(F.col("path"), r"([^/]*)$", 1)
     tid = utrim(F.col("transaction_id_text"))
@@ -163,19 +165,23 @@ def assign_transaction_ids(bound: DataFrame) -> DataFrame:
     w = Window.partitionBy("path").orderBy("row_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     n = F.sum(blank.cast("int")).over(w)
     return bound.select(
-        "path", "row_no", raw_source.alias("raw_source"),
+        "*", raw_source.alias("raw_source"), (~blank).alias("_id_given"),
         F.when(blank, F.concat(raw_source, F.lit(":"), n.cast("string"))).otherwise(tid).alias("transaction_id"),
     )
 
 
+def assign_transaction_ids(bound: DataFrame) -> DataFrame:
+    """Bank id or generated id of every data row."""
+    return with_transaction_id(bound).select("path", "row_no", "raw_source", "transaction_id")
+
+
 def typed_rows(bound: DataFrame, units: DataFrame, default_currency: str = "RUB") -> DataFrame:
     """All data rows of files with date and amount columns, typed, before any drop.
 
     Parsing runs in its own projection and the final one only reads its
     results, which keeps each generated stage small.
     """
-    ids = assign_transaction_ids(bound)
-    j = bound.join(units.select("path", "mode"), "path", "left").join(ids, ["path", "row_no"], "inner")
+    j = with_transaction_id(bound).join(units.select("path", "mode"), "path", "left")
     parsed = with_statement_date(with_amount_parts(j, "amount_text", "_ap"), "date_text", "_date")
     return parsed.select(
         "user_id", "path", "transaction_id", "raw_source",
@@ -190,6 +196,7 @@ def typed_rows(bound: DataFrame, units: DataFrame, default_currency: str = "RUB"
         "has_date", "has_amount", "has_currency", "has_merchant", "has_description", "has_transaction_id",
         (F.col("date_text").isNotNull() & (utrim(F.col("date_text")) != "")).alias("_date_given"),
         (F.col("amount_text").isNotNull() & (utrim(F.col("amount_text")) != "")).alias("_amount_given"),
+        "_id_given",
     )
 
 
@@ -241,8 +248,52 @@ def import_report(profiles: DataFrame, files: DataFrame, typed: DataFrame, units
     )
 
 
-def imported_rows(typed: DataFrame, report: DataFrame) -> DataFrame:
-    """Ledger rows of files whose report says 'ok', without rows lacking both date and amount."""
+def imported_rows(typed: DataFrame, report: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Ledger rows of files whose report says 'ok', without rows lacking both date and amount.
+
+    ``carry`` names further columns of the typed rows to return.
+    """
     ok = report.where(F.col("status") == "ok").select("path")
     rows = typed.join(ok, "path", "left_semi").where(F.col("date").isNotNull() | F.col("amount").isNotNull())
-    return rows.select(*LEDGER_IMPORT_COLUMNS)
+    return rows.select(*LEDGER_IMPORT_COLUMNS, *carry)
+
+
+def differences_from_ledger(imported: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Imported rows that the conformed ledger lacks ('missing') or holds with other values ('different').
+
+    Rows meet on user, file and position, which spreads a user's rows over all
+    tasks; copies of a ledger row count once. ``imported`` carries ``_id_given``:
+    generated ids are not compared.
+    """
+    key = ["user_id", "raw_source", "row_seq"]
+    fields = ["date", "amount", "currency", "merchant", "description", "transaction_id"]
+    partners = ledger.groupBy(*key).agg(F.min(F.struct(*fields)).alias("p"))
+    j = imported.join(partners, key, "left")
+
+    def differs(name: str) -> Column:
+        unequal = ~F.col(name).eqNullSafe(F.col("p")[name])
+        return unequal & F.col("_id_given") if name == "transaction_id" else unequal
+
+    missing = F.col("p").isNull()
+    differing = F.array_compact(F.array(*[F.when(~missing & differs(c), F.lit(c)) for c in sorted(fields)]))
+    return j.select("*", differing.alias("differing_fields")).where(missing | (F.size("differing_fields") > 0)).select(
+        "user_id", "path", "raw_source", "row_seq",
+        F.when(missing, F.lit("missing")).otherwise(F.lit("different")).alias("status"),
+        "differing_fields", *fields, *[F.col("p")[c].alias(f"ledger_{c}") for c in fields],
+    )
+
+
+def stored_counts(report: DataFrame, consent: DataFrame) -> DataFrame:
+    """Per user with uploads: files, rejected files, imported rows, and the rows that consent lets be stored."""
+    per_user = report.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.count_if(F.col("status") != "ok").alias("rejected_files"),
+        F.sum("rows_kept").alias("imported_rows"),
+    )
+    j = per_user.join(consent, "user_id", "left").withColumn(
+        "consent_pii_storage", F.coalesce("consent_pii_storage", F.lit(False))
+    )
+    return j.select(
+        "user_id", "files", "rejected_files", "imported_rows", "consent_pii_storage",
+        F.when(F.col("consent_pii_storage"), F.col("imported_rows")).otherwise(F.lit(0)).alias("stored_rows"),
+    )

@@ -27,6 +27,12 @@ MESSAGES = {
         "reason.rare_merchant": "Редкий получатель",
         "reason.country_switch": "Смена страны",
         "anomaly.message": "Подозрительная операция на {money}: {subject}",
+        "subscription_detected.facts": "«{subject}»: {money} за платёж, платежей {count}, в среднем каждые {days} дн.",
+        "subscription_detected.action": "Проверьте, нужна ли эта подписка, и отмените лишнюю",
+        "category_growth.facts": "«{subject}»: {current} за месяц против {previous} месяцем раньше, рост {percent}%",
+        "category_growth.action": "Посмотрите крупные покупки в этой категории и задайте для неё бюджет",
+        "savings_recommendation.facts": "Подписки и рост расходов вместе: {detected}, можно сэкономить до {money}",
+        "savings_recommendation.action": "Начните с самой дорогой подписки из списка",
         "diagnostic.missing_rates.title": "Нет курса валюты",
         "diagnostic.missing_rates.message": "Операции в {subject} не пересчитаны в {money}: курс не задан",
         "diagnostic.invalid_rates.title": "Неверный курс",
@@ -43,6 +49,12 @@ MESSAGES = {
         "reason.rare_merchant": "Rare merchant",
         "reason.country_switch": "Country switch",
         "anomaly.message": "Suspicious payment of {money}: {subject}",
+        "subscription_detected.facts": "{subject}: {money} per payment, {count} payments, every {days} days on average",
+        "subscription_detected.action": "Check whether you still use this subscription, and cancel it if not",
+        "category_growth.facts": "{subject}: {current} in a month against {previous} the month before, up {percent}%",
+        "category_growth.action": "Look at the large purchases in this category and set a budget for it",
+        "savings_recommendation.facts": "Subscriptions and growth together: {detected}; you could save up to {money}",
+        "savings_recommendation.action": "Start with the most expensive subscription on the list",
         "diagnostic.missing_rates.title": "Missing exchange rate",
         "diagnostic.missing_rates.message": "Rows in {subject} were not converted to {money}: no rate is set",
         "diagnostic.invalid_rates.title": "Invalid exchange rate",
@@ -131,3 +143,26 @@ def localize_diagnostics(coverage: DataFrame, languages: DataFrame) -> DataFrame
             "message"
         ),
     )
+
+
+def explain_insights(explained: DataFrame, languages: DataFrame) -> DataFrame:
+    """Each piece of advice with a message of its facts and a suggested action, in its user's language."""
+    j = explained.join(languages, "user_id", "left").withColumn("language", F.coalesce("language", F.lit(DEFAULT_LANGUAGE)))
+
+    def text(part: str) -> Column:
+        return tr(F.col("language"), F.concat(F.col("code"), F.lit(part)))
+
+    facts = {
+        "money": money_text(F.col("potential_save_minor"), F.col("currency")),
+        "count": F.col("occurrences").cast("string"),
+        "days": F.format_string("%.1f", "avg_interval_days"),
+        "percent": F.format_string("%.1f", "growth_percent"),
+        "current": money_text(F.col("current_minor"), F.col("currency")),
+        "previous": money_text(F.col("previous_minor"), F.col("currency")),
+        "detected": money_text(F.col("detected_minor"), F.col("currency")),
+        "subject": F.col("subject"),
+    }
+    message = text(".facts")
+    for name, value in facts.items():
+        message = F.replace(message, F.lit("{" + name + "}"), F.coalesce(value, F.lit("")))
+    return j.select(*explained.columns, "language", message.alias("message"), text(".action").alias("action"))

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.operators import ingest as ig
+from ledgerspark.operators import privacy as pv
+from ledgerspark.operators.ledger import conform_ledger
 from ledgerspark.session import ensure_utc, new_run_dir
 from ledgerspark.sources import statements as st
 from ledgerspark.sources.statement_pages import parse_statement_pages
@@ -111,6 +114,41 @@ def import_files(spark: SparkSession, files: DataFrame, out: str) -> DataFrame:
     return spark.read.parquet(f"{out}/ledger")
 
 
+def import_to_ledger_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of the original statement files that the stored ledger lacks or holds with other values."""
+    out = new_run_dir(spark, "reconciliation")
+    import_files(spark, read_table(spark, folder, "statement_archive"), out)
+    typed, report = spark.read.parquet(f"{out}/typed"), spark.read.parquet(f"{out}/report")
+    imported = ig.imported_rows(typed, report, carry=("_id_given",))
+    return ig.differences_from_ledger(imported, conform_ledger(read_table(spark, folder, "transactions")))
+
+
+def import_and_store_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Import every upload and store the rows sealed, for consenting users only; counts per user.
+
+    The run folder gets the import report, the rejected files of consenting
+    users and the sealed rows. Decoded rows are kept in Spark's own cache while
+    the job runs, never in a table, so nothing is stored in clear text and
+    nothing of users without consent.
+    """
+    ensure_utc(spark)
+    out = new_run_dir(spark, "stored_statements")
+    files, users = read_table(spark, folder, "statement_files"), read_table(spark, folder, "users")
+    consent = pv.upsert_consent(users, read_table(spark, folder, "account_events"))
+    decoded = st.decode_statement_files(files).persist(StorageLevel.MEMORY_AND_DISK)
+    bound = ig.bind_cells(_rows(decoded))
+    units = ig.infer_amount_unit(bound)
+    typed = ig.typed_rows(bound, units)
+    ig.import_report(decoded.where(F.col("row_no") == 0), files, typed, units).write.parquet(f"{out}/report")
+    report = spark.read.parquet(f"{out}/report")
+    rejected = report.where(F.col("status") != "ok").select("path", "status")
+    pv.consent_gate(files.join(rejected, "path"), consent).write.parquet(f"{out}/quarantine")
+    stored = pv.consent_gate(ig.imported_rows(typed, report), consent)
+    pv.encrypt_ledger(stored, users, columns=ig.LEDGER_IMPORT_COLUMNS).write.parquet(f"{out}/ledger")
+    decoded.unpersist()
+    return ig.stored_counts(report, consent)
+
+
 def import_pdf_statements(spark: SparkSession, folder: str) -> DataFrame:
     """Ledger rows parsed from the page text of PDF statements."""
     ensure_utc(spark)

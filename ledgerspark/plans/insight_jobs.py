@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerspark.operators import insights as ins
+from ledgerspark.operators import localize as lz
 from ledgerspark.operators import recurring as rc
 from ledgerspark.plans.spending_jobs import conformed
+from ledgerspark.session import new_run_dir, write_parquet_all
+from ledgerspark.sources.tables import read_table
 
 SCOPE = ["user_id", "currency"]
 
@@ -52,3 +56,18 @@ def insight_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Insight counts and total potential saving per scope."""
     ledger = conformed(spark, folder)
     return ins.insight_totals(insights_of(ledger), ledger.select(*SCOPE).distinct())
+
+
+def explain_insights(spark: SparkSession, folder: str) -> DataFrame:
+    """Each scope's advice with its facts and a suggested action in the user's language.
+
+    Recurring payments and category growth, which the advice and its facts share, are written once.
+    """
+    ledger = conformed(spark, folder)
+    out = new_run_dir(spark, "explained_advice")
+    write_parquet_all({f"{out}/recurring": rc.recurring_expenses(ledger), f"{out}/growth": ins.category_growth(ledger)})
+    recurring, growth = spark.read.parquet(f"{out}/recurring"), spark.read.parquet(f"{out}/growth")
+    subs, growing = ins.subscription_insights(recurring), ins.growth_insights(growth)
+    insights = ins.financial_insights(subs, growing, ins.savings_recommendation(subs, growing))
+    languages = read_table(spark, folder, "users").select("user_id", lz.user_language(F.col("language")).alias("language"))
+    return lz.explain_insights(ins.with_facts(insights, recurring, growth), languages)

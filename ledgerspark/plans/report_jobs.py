@@ -13,19 +13,13 @@ from ledgerspark.operators import localize as lz
 from ledgerspark.operators import recurring as rc
 from ledgerspark.operators import reports as rp
 from ledgerspark.plans.insight_jobs import insights_of
-from ledgerspark.plans.spending_jobs import conformed
+from ledgerspark.plans.spending_jobs import conformed, ledger_in_base_currency
 from ledgerspark.session import ensure_utc, new_run_dir, write_parquet_all
 from ledgerspark.sources.tables import read_table
 
 SCOPE = ["user_id", "currency"]
 
 
-def _snapshot(spark: SparkSession, folder: str, out: str) -> DataFrame:
-    """Write the conformed ledger once; every report table reads this one snapshot."""
-    conformed(spark, folder).write.parquet(f"{out}/ledger")
-    return spark.read.parquet(f"{out}/ledger")
-
-
 def _tables(spark: SparkSession, folder: str, ledger: DataFrame, out: str) -> dict[str, DataFrame]:
     """Report plans; the flagged ledger and recurring payments, which several tables share, are written once."""
     budgets = bu.parse_budgets(read_table(spark, folder, "budgets"))
@@ -39,13 +33,18 @@ def _tables(spark: SparkSession, folder: str, ledger: DataFrame, out: str) -> di
     return rp.report_tables(ledger, budgets, feedback, anomalies, recurring)
 
 
-def build_report(spark: SparkSession, folder: str, out: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+def build_report(
+    spark: SparkSession, folder: str, out: str, ledger: DataFrame | None = None
+) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Write every report table under ``out/tables`` and return (listing, written tables).
 
+    The ledger (the conformed one unless given) is written once, and every table reads this one snapshot.
+
     Tables are clustered by scope: each is hash-partitioned on (user_id,
     currency) and sorted, so one scope's rows sit together in one file.
     """
-    ledger = _snapshot(spark, folder, out)
+    (conformed(spark, folder) if ledger is None else ledger).write.parquet(f"{out}/ledger")
+    ledger = spark.read.parquet(f"{out}/ledger")
     tables = _tables(spark, folder, ledger, out)
     write_parquet_all({
         f"{out}/tables/{name}": df.repartition(*SCOPE).sortWithinPartitions(*SCOPE) for name, df in tables.items()
@@ -64,6 +63,13 @@ def dashboard_report(spark: SparkSession, folder: str) -> DataFrame:
     return listing
 
 
+def consolidated_dashboard_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every user's full report in the user's base currency, written per table, listed with row counts."""
+    ledger = ledger_in_base_currency(spark, folder)
+    listing, _ = build_report(spark, folder, new_run_dir(spark, "consolidated_report"), ledger)
+    return listing.withColumnRenamed("currency", "base_currency")
+
+
 def _as_of(spark: SparkSession, folder: str):
     """The report's generation time: the latest import into the ledger (reproducible)."""
     return read_table(spark, folder, "transactions").select(F.max("imported_at")).scalar()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerspark.operators import anomalies as an
 from ledgerspark.operators import budgets as bu
@@ -212,3 +213,47 @@ def cashflow_by_account(spark: SparkSession, folder: str) -> DataFrame:
 def monthly_category_expenses(spark: SparkSession, folder: str) -> DataFrame:
     """Expense totals per user, currency, category and UTC month."""
     return sp.monthly_category_expenses(conformed(spark, folder))
+
+
+def detect_anomalies_vs_last_year(
+    spark: SparkSession, folder: str, baseline_year: int = 2024, judged_year: int = 2025
+) -> DataFrame:
+    """The judged year's rows with anomaly flags, measured against each scope's spending of the baseline year."""
+    ledger = conformed(spark, folder)
+    year = F.year("date")
+    return an.detect_anomalies(
+        ledger.where(year == judged_year), baseline_ledger=ledger.where(year == baseline_year)
+    )
+
+
+def ledger_in_base_currency(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger in each user's base currency, without the rows that have no rate."""
+    return fx.in_base_currency(convert_to_user_base(spark, folder))
+
+
+def consolidated_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Anomaly flags on amounts in each user's base currency; the flagged ledger is written and returned."""
+    out = new_run_dir(spark, "consolidated_flagged_ledger")
+    flagged = an.detect_anomalies(ledger_in_base_currency(spark, folder), carry=("source_currency",))
+    names = {"amount": "amount_base", "currency": "base_currency"}
+    columns = []
+    for c in flagged.columns:
+        if c == "amount":
+            columns.append(F.col("source_currency").alias("currency"))
+        if c != "source_currency":
+            columns.append(F.col(c).alias(names.get(c, c)))
+    flagged.select(*columns).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def budget_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Spending and budgets per user and category: in each currency, and consolidated in the base currency."""
+    budgets = bu.parse_budgets(read_table(spark, folder, "budgets"))
+
+    def view(name: str, ledger: DataFrame) -> DataFrame:
+        return bu.spending_and_budgets(ledger, budgets).select(
+            "user_id", F.lit(name).alias("view"), "currency", "category", "expense_minor", "share_percent",
+            "budget_minor", "usage_percent", "is_over_budget", "remaining_minor",
+        )
+
+    return view("source", conformed(spark, folder)).unionByName(view("base", ledger_in_base_currency(spark, folder)))
