@@ -1,10 +1,9 @@
 """Remove lines that a document has in common with an earlier one, found by aligning the two.
 
-Every line that also stands in an earlier document points at the first document that has it. Two
-documents overlap if such lines include a rare one, or make up half of the later document. The
-lines of overlapping documents are aligned as in a patience diff: among lines that occur once, the
-longest sequence in the same order on both sides. Aligned lines that follow one another form blocks,
-and blocks of some length are removed from the later document.
+Every line that also stands in an earlier document points at the first document that has it. The
+lines that two documents share in this way are aligned as in a patience diff: among lines that occur
+once, the longest sequence in the same order on both sides. Aligned lines that follow one another form
+blocks, and blocks of some length are removed from the later document, however many documents have them.
 """
 
 from __future__ import annotations
@@ -19,8 +18,6 @@ from pyspark.sql import functions as F
 from ledgerspark.llm.common import stored
 from ledgerspark.llm.text_units import text_units, without_spans
 
-#: A line that at most so many documents have is evidence of an overlap by itself.
-RARE_DOCUMENTS = 10
 #: Aligned blocks of fewer words stay.
 LEAST_WORDS = 20
 
@@ -65,7 +62,7 @@ def aligned_blocks(documents: DataFrame) -> DataFrame:
     rank = F.struct(F.isnull("doc_id").alias("last"), "doc_id", "text_key")
     once = (
         lines.groupBy("digest", "doc_id", "text_key")
-        .agg(F.count("*").alias("times"), F.min("unit").alias("unit"), F.sum("n_words").alias("n_words"))
+        .agg(F.count("*").alias("times"), F.min("unit").alias("unit"))
         .withColumn("rank", rank)
     )
     once = stored(once, "line_places")
@@ -77,20 +74,12 @@ def aligned_blocks(documents: DataFrame) -> DataFrame:
     # Stored, so that the join deals both sides anew and can split a very common line.
     known = stored(known, "shared_lines")
     again = once.join(known, "digest").where("rank > first.rank").select(
-        "doc_id", "text_key", "unit", "times", "n_words", "documents", "first"
+        "doc_id", "text_key", "unit", "times", "first"
     )
-    words = lines.groupBy("doc_id", "text_key").agg(F.sum("n_words").alias("all_words"))
     unique = (F.col("times") == 1) & (F.col("first.times") == 1)
     pairs = (
         again.groupBy("doc_id", "text_key", F.col("first.rank").alias("first_id"))
-        .agg(
-            F.sort_array(F.collect_list(F.when(unique, F.struct("unit", "first.place")))).alias("shared"),
-            F.min("documents").alias("rarest"),
-            F.sum("n_words").alias("shared_words"),
-        )
-        .withColumnsRenamed({"doc_id": "d", "text_key": "t"})
-        .join(words, F.col("d").eqNullSafe(F.col("doc_id")) & (F.col("t") == F.col("text_key")))
-        .where((F.col("rarest") <= RARE_DOCUMENTS) | (F.col("shared_words") * 2 >= F.col("all_words")))
+        .agg(F.sort_array(F.collect_list(F.when(unique, F.struct("unit", "first.place")))).alias("shared"))
         .select("doc_id", "text_key", "first_id.doc_id", "shared")
         .toDF("doc_id", "text_key", "first_id", "shared")
     )

@@ -58,11 +58,11 @@ def test_longest_lines_in_order():
     assert found == [1, 2, 3, 4] and line_dedup.longest_in_order([]) == []
 
 
-def test_shared_lines_are_aligned_and_common_ones_stay(spark):
+def test_shared_lines_are_aligned_and_short_ones_stay(spark):
     a, b, c = (_words(x, 25) for x in "abc")
-    greeting = _words("hello", 25)
+    greeting = _words("hello", line_dedup.LEAST_WORDS - 1)
     texts = [f"{a}\n{b}\n{c}", f"new\n{a}\nnew too\n{b}", f"{greeting}\n{_words('o', 90)}"]
-    texts += [f"{greeting}\n{_words(f'own{i}x', 60)}" for i in range(line_dedup.RARE_DOCUMENTS + 2)] + [None, "", texts[0]]
+    texts += [f"{greeting}\n{_words(f'own{i}x', 60)}" for i in range(12)] + [None, "", texts[0]]
     docs = _documents(spark, texts)
     found = {r.doc_id: r for r in line_dedup.remove_shared_lines(docs).collect()}
     assert found[1].text == "new\nnew too\n" and found[1].n_removed_words == 50
@@ -72,6 +72,14 @@ def test_shared_lines_are_aligned_and_common_ones_stay(spark):
     assert left.columns == docs.columns and {r.doc_id for r in left.collect()} == set(range(len(texts) - 1))
 
 
+def test_long_lines_go_however_many_documents_have_them(spark):
+    common = [_words(x, 25) for x in "abc"]
+    own = [_words(f"own{i}x", 90) for i in range(40)]
+    texts = [f"{common[i % 3]}\n{x}" for i, x in enumerate(own)] + ["\n".join(common)]
+    found = {r.doc_id: r.text for r in line_dedup.remove_shared_lines(_documents(spark, texts)).collect()}
+    assert [found[i] for i in range(41)] == texts[:3] + own[3:] + [""]
+
+
 def _taken(rows):
     sources = {}
     for r in rows:
