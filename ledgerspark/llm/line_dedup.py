@@ -2,8 +2,10 @@
 
 Every line that also stands in an earlier document points at the first document that has it. The
 lines that two documents share in this way are aligned as in a patience diff: among lines that occur
-once, the longest sequence in the same order on both sides. Aligned lines that follow one another form
-blocks, and blocks of some length are removed from the later document, however many documents have them.
+once, the longest sequence in the same order on both sides. A line that occurs several times has no one
+place to align; its n-th occurrence counts as aligned if an earlier document has the line n times.
+Aligned lines that follow one another form blocks, and blocks of some length are removed from the later
+document, however many documents have them.
 """
 
 from __future__ import annotations
@@ -43,8 +45,9 @@ def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         lines = []
         for shared in batch.column("shared").to_pylist():
-            kept = longest_in_order([x["place"] for x in shared])
-            lines.append([shared[i]["unit"] for i in kept])
+            once = [x for x in shared if x["place"] is not None]
+            kept = longest_in_order([x["place"] for x in once])
+            lines.append([once[i]["unit"] for i in kept] + [x["unit"] for x in shared if x["place"] is None])
         names = ["doc_id", "text_key", "first_id"]
         yield pa.RecordBatch.from_arrays(
             [*(batch.column(n) for n in names), pa.array(lines, pa.list_(pa.int32()))], names=[*names, "units"]
@@ -60,26 +63,28 @@ def aligned_blocks(documents: DataFrame) -> DataFrame:
     """
     lines = stored(text_units(documents).dropDuplicates(["doc_id", "text_key", "unit"]), "lines")
     rank = F.struct(F.isnull("doc_id").alias("last"), "doc_id", "text_key")
-    once = (
-        lines.groupBy("digest", "doc_id", "text_key")
-        .agg(F.count("*").alias("times"), F.min("unit").alias("unit"))
-        .withColumn("rank", rank)
+    in_order = Window.partitionBy("digest", "doc_id", "text_key").orderBy("unit")
+    numbered = lines.select(
+        "digest",
+        "doc_id",
+        "text_key",
+        "unit",
+        F.row_number().over(in_order).alias("occurrence"),
+        F.lead("unit").over(in_order).isNotNull().alias("more"),
     )
-    once = stored(once, "line_places")
+    numbered = stored(numbered.withColumn("rank", rank), "line_places")
     known = (
-        once.groupBy("digest")
-        .agg(F.min(F.struct("rank", F.col("unit").alias("place"), "times")).alias("first"), F.count("*").alias("documents"))
+        numbered.groupBy("digest", "occurrence")
+        .agg(F.min(F.struct("rank", F.col("unit").alias("place"), "more")).alias("first"), F.count("*").alias("documents"))
         .where("documents > 1")
     )
     # Stored, so that the join deals both sides anew and can split a very common line.
-    known = stored(known, "shared_lines")
-    again = once.join(known, "digest").where("rank > first.rank").select(
-        "doc_id", "text_key", "unit", "times", "first"
-    )
-    unique = (F.col("times") == 1) & (F.col("first.times") == 1)
+    known = stored(known.drop("documents"), "shared_lines")
+    again = numbered.join(known, ["digest", "occurrence"]).where("rank > first.rank")
+    once = (F.col("occurrence") == 1) & ~F.col("more") & ~F.col("first.more")
     pairs = (
         again.groupBy("doc_id", "text_key", F.col("first.rank").alias("first_id"))
-        .agg(F.sort_array(F.collect_list(F.when(unique, F.struct("unit", "first.place")))).alias("shared"))
+        .agg(F.sort_array(F.collect_list(F.struct("unit", F.when(once, F.col("first.place")).alias("place")))).alias("shared"))
         .select("doc_id", "text_key", "first_id.doc_id", "shared")
         .toDF("doc_id", "text_key", "first_id", "shared")
     )

@@ -80,6 +80,14 @@ def test_long_lines_go_however_many_documents_have_them(spark):
     assert [found[i] for i in range(41)] == texts[:3] + own[3:] + [""]
 
 
+def test_lines_that_occur_twice_go_from_copies(spark):
+    a, b, c, d = (_words(x, 12) for x in "abcd")
+    texts = [f"{a}\n{b}\n{a}\n{b}", f"{c}\n{a}\n{d}\n{c}", f"{a}\n{b}\n{a}\n{b}", f"{a}\n{d}\n{c}\nnew", f"{b}\n{b}\n{b}\n{b}"]
+    found = {r.doc_id: r.text for r in line_dedup.remove_shared_lines(_documents(spark, texts)).collect()}
+    # The last text has its line twice more than any earlier one.
+    assert [found[i] for i in range(5)] == [*texts[:2], "", "new", f"{b}\n{b}"]
+
+
 def _taken(rows):
     sources = {}
     for r in rows:
