@@ -107,31 +107,68 @@ _ARTICLE_NAMES = re.compile(
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
 
+def _names(attributes: str) -> str:
+    return " ".join("".join(x) for x in _NAMES.findall(attributes)) if "=" in attributes else ""
+
+
 def _zone(tag: str, attributes: str, around: int) -> int:
     """What an element says about its text: 1 article, -1 page furniture; else what stands around it."""
-    names = " ".join("".join(x) for x in _NAMES.findall(attributes)) if "=" in attributes else ""
+    names = _names(attributes)
     if tag == "header" and around == 1 and not names:
         return 1  # an article's own heading
-    if tag in _FURNITURE or names and _FURNITURE_NAMES.search(names):
+    if tag in _FURNITURE or names and tag not in ("html", "body") and _FURNITURE_NAMES.search(names):
         return -1
     if around != -1 and (tag in ("article", "main") or names and _ARTICLE_NAMES.search(names)):
         return 1
     return around
 
 
+def _zones(elements: list[tuple[int, str, str]], wrappers: frozenset[int] = frozenset()) -> list[int]:
+    """The zone of every element, given as parent, tag and attributes; wrappers are never furniture."""
+    zones = [0]
+    for i, (parent, tag, attributes) in enumerate(elements[1:], 1):
+        zones.append(max(0, zones[parent]) if i in wrappers else _zone(tag, attributes, zones[parent]))
+    return zones
+
+
+def _wrappers(elements: list[tuple[int, str, str]], zones: list[int], blocks: list[tuple[str, int, float, int]]) -> frozenset[int]:
+    """The elements around the page's own article, if one of them looks like furniture ('with-header').
+
+    That article is the longest main element, or else the longest article element. Inside furniture, an
+    article element counts only if it has more words than all text outside; others are teasers or comments.
+    """
+    own = [i for i, (_, tag, names) in enumerate(elements) if tag in ("article", "main") and not _FURNITURE_NAMES.search(_names(names))]
+    if all(zones[i] != -1 for i in own):
+        return frozenset()
+    words = [0] * len(elements)
+    for _, n, _, i in blocks:
+        words[i] += n
+    outside = sum(n for n, zone in zip(words, zones) if zone != -1)
+    for i in range(len(elements) - 1, 0, -1):
+        words[elements[i][0]] += words[i]
+    at = max(own, key=lambda i: (elements[i][1] == "main", words[i]))
+    if zones[at] != -1 or elements[at][1] != "main" and words[at] <= outside:
+        return frozenset()
+    around = set()
+    while at := elements[at][0]:
+        around.add(at)
+    return frozenset(around)
+
+
 def text_blocks(page: str | None) -> list[tuple[str, int, float, int]]:
     """The page's text blocks in order: text, number of words, share of words in links, and zone."""
     blocks: list[tuple[str, int, float, int]] = []
-    opened: list[tuple[str, int]] = [("", 0)]
+    elements = [(0, "", "")]
+    opened = [0]
     parts: list[str] = []
     linked: list[str] = []
-    in_link, zone = False, 0
+    in_link = False
 
     def close() -> None:
         words = html.unescape("".join(parts)).split()
         if words:
             links = len(html.unescape(" ".join(linked)).split())
-            blocks.append((" ".join(words), len(words), min(1.0, links / len(words)), zone))
+            blocks.append((" ".join(words), len(words), min(1.0, links / len(words)), opened[-1]))
         parts.clear()
         linked.clear()
 
@@ -158,17 +195,20 @@ def text_blocks(page: str | None) -> list[tuple[str, int, float, int]]:
         if tag in _VOID:
             continue
         if ends:
-            at = next((i for i in range(len(opened) - 1, 0, -1) if opened[i][0] == tag), 0)
+            at = next((i for i in range(len(opened) - 1, 0, -1) if elements[opened[i]][1] == tag), 0)
             if at:
                 del opened[at:]
         else:
             if tag in _LEAVES:
-                while opened[-1][0] in _LEAVES and opened[-1][0] == tag:
+                while elements[opened[-1]][1] == tag:
                     opened.pop()
-            opened.append((tag, _zone(tag, found[4], opened[-1][1])))
-        zone = opened[-1][1]
+            elements.append((opened[-1], tag, found[4]))
+            opened.append(len(elements) - 1)
     close()
-    return blocks
+    zones = _zones(elements)
+    if wrappers := _wrappers(elements, zones, blocks):
+        zones = _zones(elements, wrappers)
+    return [(text, words, links, zones[i]) for text, words, links, i in blocks]
 
 
 def learn_tree(rows: list[tuple[float, ...]]):

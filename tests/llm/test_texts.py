@@ -111,6 +111,17 @@ def test_doubtful_documents_stay_only_on_trusted_hosts(spark):
             "<div class='cookie-notice'>" + "we store cookies on your machine " * 6 + "</div>",
             ("long text of an article " * 8).strip(),
         ),
+        (
+            "<html class='no-sidebar'><body class='single has-sidebar'><div class='site with-header'><nav>Home</nav>"
+            "<article><h1>Title</h1><p>" + "long text of an article " * 8 + "</p></article>"
+            "<div class='sidebar'><article>A teaser</article></div></div></body></html>",
+            "Title\n" + ("long text of an article " * 8).strip(),
+        ),
+        (
+            "<body class='has-sidebar'><div>" + "long text of an article " * 8 + "</div><div class='related'><article>"
+            + "teaser of another page " * 3 + "</article></div></body>",
+            ("long text of an article " * 8).strip(),
+        ),
     ],
 )
 def test_main_text_of_a_page(spark, page, text):
