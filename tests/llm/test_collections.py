@@ -38,9 +38,19 @@ def test_repeated_passages_keep_their_first_place(spark):
     texts = [f"{_words('a', 9)} {PASSAGE}", f"Own start. {PASSAGE.upper()} Own end.", f"x\n{PASSAGE}\ny", _words("z", 80), None, "", PASSAGE, "Own end."]
     found = {r.doc_id: r for r in passage_dedup.remove_repeated_passages(_documents(spark, texts)).collect()}
     assert [found[i].text for i in (0, 3, 4, 5, 7)] == [texts[i] for i in (0, 3, 4, 5, 7)]
-    # The first sentence began within another one in document 0, so its first place is in document 1.
+    # The passage begins within a sentence of document 0, which is its first place all the same.
     assert found[2].text == "x\ny" and found[6].text == ""
-    assert [(x.first_doc_id, texts[2][x.start : x.stop]) for x in found[2].removed] == [(1, f"{PASSAGE}\n")]
+    assert [(x.first_doc_id, texts[2][x.start : x.stop]) for x in found[2].removed] == [(0, f"{PASSAGE}\n")]
+    assert found[1].text == "Own start. Own end."
+
+
+def test_repeated_passages_begin_and_end_within_sentences(spark):
+    words = _words("w", 300).split()
+    texts = [" ".join(words), *(f"é {' '.join(words[i : i + n])} own end{i}" for i, n in ((7, 40), (60, 39), (101, 57), (150, 150)))]
+    texts.append(f"{texts[0][:50]}\n" + "again and " * 40)
+    found = {r.doc_id: r for r in passage_dedup.remove_repeated_passages(_documents(spark, texts)).collect()}
+    assert [found[i].text for i in range(5)] == [texts[0], "é own end7", texts[2], "é own end101", "é own end150"]
+    assert [found[i].n_removed_words for i in range(6)] == [0, 40, 0, 57, 150, 78]
 
 
 @pytest.mark.parametrize("remove", [passage_dedup.remove_repeated_passages, line_dedup.remove_shared_lines])
