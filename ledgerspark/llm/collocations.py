@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -33,7 +34,10 @@ _WORD = ~_ENDS & ~np.isin(np.arange(256), list(b" \t"))
 
 
 def _edges(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """The longest gram of at most three words at every place, counted within the batch."""
+    """The longest gram of at most three words at every place, counted within the batch.
+
+    Words and languages are given by number. Rows with a ``name`` say what the number ``first`` stands for.
+    """
     raw, bounds = text_bytes(batch.column("text"))
     raw = lower_case(raw)
     starts, ends = word_pointers(_WORD[raw], bounds)
@@ -43,33 +47,35 @@ def _edges(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     word = np.empty(len(order), np.int64)
     word[order] = runs + 1
     example = order[np.flatnonzero(np.concatenate(([True], runs[1:] != runs[:-1])))]
-    lang = pc.dictionary_encode(batch.column("lang"))
     text = np.searchsorted(bounds, starts, "right") - 1
     piece = text + np.concatenate(([0], np.cumsum(_ENDS[raw])))[starts]
+    lang = pc.dictionary_encode(batch.column("lang"))
     owner = lang.indices.to_numpy().astype(np.int64)[text]
 
     def following(k: int) -> np.ndarray:
         """The word ``k`` places on, or 0 beyond the piece."""
         out = np.zeros(len(word), np.int64)
-        out[:-k or None] = np.where(piece[k:] == piece[:-k or None], word[k:], 0) if len(word) > k else 0
+        if len(word) > k:
+            out[:-k] = np.where(piece[k:] == piece[:-k], word[k:], 0)
         return out
 
     many = len(example) + 1
-    second, third = following(1), following(2)
     # Two numbers hold language and words, since one could overflow.
     front, front_of = np.unique(owner * many + word, return_inverse=True)
-    back, back_of = np.unique(second * many + third, return_inverse=True)
+    back, back_of = np.unique(following(1) * many + following(2), return_inverse=True)
     both, times = np.unique(front_of * len(back) + back_of, return_counts=True)
     front_of, back_of = np.divmod(both, len(back))
     (owner, one), (two, three) = np.divmod(front[front_of], many), np.divmod(back[back_of], many)
-    known = pa.concat_arrays([pa.array([""]), words_at(raw, starts[example], ends[example])])
-    grams = [known.take(pa.array(x, mask=x == 0)) for x in (one, two, three)]
-    phrase = pc.binary_join_element_wise(*grams, " ", null_handling="skip")
-    size = 1 + (two > 0) + (three > 0)
-    yield pa.RecordBatch.from_arrays(
-        [lang.dictionary.take(pa.array(owner)), phrase, pa.array(size.astype(np.int32)), pa.array(times)],
-        names=["lang", "phrase", "words", "n"],
-    )
+
+    def rows(columns: list[np.ndarray], names: pa.Array) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([*map(pa.array, columns), names], names=["lang", "w1", "w2", "w3", "n", "name"])
+
+    names = pa.concat_arrays([words_at(raw, starts[example], ends[example]), lang.dictionary.cast(pa.string())])
+    numbers = np.maximum(pd.util.hash_array(names.to_numpy(zero_copy_only=False), categorize=False), 1).view(np.int64)
+    known, langs = np.concatenate(([0], numbers[: len(example)])), numbers[len(example) :]
+    yield rows([langs[owner], known[one], known[two], known[three], times], pa.nulls(len(times), pa.string()))
+    none = np.zeros(len(names), np.int64)
+    yield rows([none, numbers, none, none, none], names)
 
 
 def phrase_counts(documents: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
@@ -78,19 +84,39 @@ def phrase_counts(documents: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
     Occurrences lie within pieces and may overlap; A-Z count as a-z. The row with 0 ``words`` has the
     number of all words of a language. A null ``lang`` is ``und``; null and empty texts have no words.
     Repeated rows each count, other columns are not read, and an empty table gives an empty result.
+
+    Words are counted by 64-bit numbers. Should a frequent word ever share its number with another one,
+    the job fails rather than add their counts up.
     """
     texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    counts = map_texts(texts, _edges, "lang string, phrase string, words int, n long")
-    counts = counts.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
+    key = ["lang", "w1", "w2", "w3", "name"]
+    counts = map_texts(texts, _edges, "lang long, w1 long, w2 long, w3 long, n long, name string")
+    counts = counts.groupBy(*key).agg(F.sum("n").alias("n"))
     for size in (3, 2, 1):
         # A node's flow: the edges that leave it, and the pieces that end in it, which already bear its name.
-        own = F.struct("phrase", "words", "n")
-        node = F.substring_index("phrase", " ", size - 1) if size > 1 else F.lit("")
-        shorter = F.struct(node.alias("phrase"), F.lit(size - 1).alias("words"), "n")
-        longest = F.when(F.col("n") >= least, F.array(own, shorter)).otherwise(F.array(shorter))
-        counts = counts.select("lang", F.inline(F.when(F.col("words") == size, longest).otherwise(F.array(own))))
-        counts = counts.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
-    return counts
+        last = F.col(f"w{size}") != 0
+        longest = last & (F.col(f"w{size + 1}") == 0) if size < 3 else last
+        own = F.struct("w1", "w2", "w3", "n")
+        shorter = F.struct(*((F.lit(0).cast("long") if k >= size else F.col(f"w{k}")).alias(f"w{k}") for k in (1, 2, 3)), "n")
+        found = F.when(F.col("n") >= least, F.array(own, shorter)).otherwise(F.array(shorter))
+        found = F.when(longest & F.col("name").isNull(), found).otherwise(F.array(own))
+        counts = counts.select("lang", "name", F.inline(found)).groupBy(*key).agg(F.sum("n").alias("n"))
+    counts = stored(counts, "numbered_phrases")
+    phrases = counts.where("name is null")
+    used = phrases.select(F.explode(F.array("lang", "w1", "w2", "w3")).alias("number")).distinct()
+    same = F.when(F.min("name") == F.max("name"), F.min("name")).otherwise(F.raise_error(F.lit("two words share a number")))
+    names = counts.where("name is not null").select(F.col("w1").alias("number"), "name")
+    names = stored(names.join(used, "number").groupBy("number").agg(same.alias("name")), "word_names")
+    for column in ("lang", "w1", "w2", "w3"):
+        named = names.select(F.col("number").alias(column), F.col("name").alias(f"{column}_name"))
+        phrases = phrases.join(named, column, "inner" if column == "lang" else "left")
+    words = ["w1_name", "w2_name", "w3_name"]
+    return phrases.select(
+        F.col("lang_name").alias("lang"),
+        F.concat_ws(" ", *words).alias("phrase"),
+        sum((F.col(f"w{k}") != 0).cast("int") for k in (1, 2, 3)).alias("words"),
+        "n",
+    )
 
 
 def _ratio(together: Column, left: Column, right: Column) -> Column:
