@@ -29,14 +29,22 @@ WITHIN_PERCENT = 50
 #: So many phrases of each language are returned.
 TOP_PHRASES = 2000
 
+#: So many texts show which pairs of words are very common. This steers how work is dealt out, not what is counted.
+SAMPLE_TEXTS = 2000
+#: The edges of a very common pair go to so many tasks.
+SPREAD = 256
+#: A task names a word once, for as long as it remembers up to so many.
+REMEMBERED = 1_000_000
+
 _ENDS = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 _WORD = ~_ENDS & ~np.isin(np.arange(256), list(b" \t"))
 
 
-def _edges(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def _edges(batch: pa.RecordBatch, named: set[int]) -> Iterator[pa.RecordBatch]:
     """The longest gram of at most three words at every place, counted within the batch.
 
-    Words and languages are given by number. Rows with a ``name`` say what the number ``first`` stands for.
+    Words and languages are given by number. Rows with a ``name`` say what the number ``w1`` stands for,
+    unless it is in ``named``, the numbers that the task has named lately.
     """
     raw, bounds = text_bytes(batch.column("text"))
     raw = lower_case(raw)
@@ -74,8 +82,24 @@ def _edges(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     numbers = np.maximum(pd.util.hash_array(names.to_numpy(zero_copy_only=False), categorize=False), 1).view(np.int64)
     known, langs = np.concatenate(([0], numbers[: len(example)])), numbers[len(example) :]
     yield rows([langs[owner], known[one], known[two], known[three], times], pa.nulls(len(times), pa.string()))
-    none = np.zeros(len(names), np.int64)
-    yield rows([none, numbers, none, none, none], names)
+    if len(named) > REMEMBERED:
+        named.clear()
+    new = np.flatnonzero([x not in named for x in numbers.tolist()])
+    named.update(numbers[new].tolist())
+    none = np.zeros(len(new), np.int64)
+    yield rows([none, numbers[new], none, none, none], names.take(pa.array(new)))
+
+
+def _with_edges(texts: DataFrame) -> DataFrame:
+    named: set[int] = set()
+    return map_texts(texts, lambda x: _edges(x, named), "lang long, w1 long, w2 long, w3 long, n long, name string")
+
+
+def _very_common(edges: DataFrame) -> list[int]:
+    """Hashes of the nodes that leave over a thousandth of these edges, of which there are under a thousand."""
+    nodes = edges.where("w2 <> 0").groupBy(F.xxhash64("lang", "w1", "w2").alias("node")).agg(F.sum("n").alias("n"))
+    share = F.col("n") * 1000 > F.sum("n").over(Window.partitionBy())
+    return [r.node for r in nodes.withColumn("common", share).where("common").collect()]
 
 
 def phrase_counts(documents: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
@@ -89,18 +113,29 @@ def phrase_counts(documents: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
     the job fails rather than add their counts up.
     """
     texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    key = ["lang", "w1", "w2", "w3", "name"]
-    counts = map_texts(texts, _edges, "lang long, w1 long, w2 long, w3 long, n long, name string")
-    counts = counts.groupBy(*key).agg(F.sum("n").alias("n"))
-    for size in (3, 2, 1):
-        # A node's flow: the edges that leave it, and the pieces that end in it, which already bear its name.
-        last = F.col(f"w{size}") != 0
-        longest = last & (F.col(f"w{size + 1}") == 0) if size < 3 else last
+    common = _very_common(_with_edges(texts.limit(SAMPLE_TEXTS)))
+    # All edges of a node meet in one task, except those of very common nodes, which are spread by their last word.
+    spread = F.when(F.xxhash64("lang", "w1", "w2").isin(common), F.pmod(F.xxhash64("w3"), F.lit(SPREAD))).otherwise(-1)
+    node = ["lang", "w1", "w2", "part"]
+    edges = _with_edges(texts).withColumn("part", spread).repartition(*node)
+    edges = edges.groupBy(*node, "w3", "name").agg(F.sum("n").alias("n"))
+
+    zero, frequent = F.lit(0).cast("long"), F.col("n") >= least
+    # A node's flow: the edges that leave it, and the pieces that end in it, which already bear its name.
+    own, shorter = F.struct("w3", "n"), F.struct(zero.alias("w3"), "n")
+    flow = F.when((F.col("w3") != 0) & frequent, F.array(own, shorter)).otherwise(F.array(shorter))
+    nodes = edges.select(*node, "name", F.inline(flow)).groupBy(*node, "w3", "name").agg(F.sum("n").alias("n"))
+
+    counts, key = nodes, ["lang", "w1", "w2", "w3", "name"]
+    for size in (2, 1):
         own = F.struct("w1", "w2", "w3", "n")
-        shorter = F.struct(*((F.lit(0).cast("long") if k >= size else F.col(f"w{k}")).alias(f"w{k}") for k in (1, 2, 3)), "n")
-        found = F.when(F.col("n") >= least, F.array(own, shorter)).otherwise(F.array(shorter))
-        found = F.when(longest & F.col("name").isNull(), found).otherwise(F.array(own))
-        counts = counts.select("lang", "name", F.inline(found)).groupBy(*key).agg(F.sum("n").alias("n"))
+        shorter = F.struct(*((F.col("w1") if k < size else zero).alias(f"w{k}") for k in (1, 2, 3)), "n")
+        keep = frequent | (F.col("part") >= 0) if size == 2 else frequent
+        flow = F.when(keep, F.array(own, shorter)).otherwise(F.array(shorter))
+        whole = (F.col(f"w{size}") != 0) & (F.col(f"w{size + 1}") == 0) & F.col("name").isNull()
+        counts = counts.select("lang", "name", F.inline(F.when(whole, flow).otherwise(F.array(own))))
+        counts = counts.groupBy(*key).agg(F.sum("n").alias("n"))
+    counts = counts.where(frequent | F.col("name").isNotNull() | (F.col("w1") == 0))
     counts = stored(counts, "numbered_phrases")
     phrases = counts.where("name is null")
     used = phrases.select(F.explode(F.array("lang", "w1", "w2", "w3")).alias("number")).distinct()
