@@ -29,22 +29,26 @@ WITHIN_PERCENT = 50
 #: So many phrases of each language are returned.
 TOP_PHRASES = 2000
 
-#: So many texts show which pairs of words are very common. This steers how work is dealt out, not what is counted.
+#: So many texts show which words and pairs are common. This steers how work is dealt out and how much room
+#: it takes, not what is counted.
 SAMPLE_TEXTS = 2000
+#: So many common words are known by a short number.
+SHORT_NUMBERS = 1 << 16
 #: The edges of a very common pair go to so many tasks.
 SPREAD = 256
 #: A task names a word once, for as long as it remembers up to so many.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 
 _ENDS = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 _WORD = ~_ENDS & ~np.isin(np.arange(256), list(b" \t"))
 
 
-def _edges(batch: pa.RecordBatch, named: set[int]) -> Iterator[pa.RecordBatch]:
+def _edges(batch: pa.RecordBatch, short: np.ndarray, named: set[int]) -> Iterator[pa.RecordBatch]:
     """The longest gram of at most three words at every place, counted within the batch.
 
     Words and languages are given by number. Rows with a ``name`` say what the number ``w1`` stands for,
-    unless it is in ``named``, the numbers that the task has named lately.
+    unless it is in ``named``, the numbers that the task has named lately. A number is a word's hash or, for
+    those in ``short``, its place there, which takes less room.
     """
     raw, bounds = text_bytes(batch.column("text"))
     raw = lower_case(raw)
@@ -80,6 +84,10 @@ def _edges(batch: pa.RecordBatch, named: set[int]) -> Iterator[pa.RecordBatch]:
 
     names = pa.concat_arrays([words_at(raw, starts[example], ends[example]), lang.dictionary.cast(pa.string())])
     numbers = np.maximum(pd.util.hash_array(names.to_numpy(zero_copy_only=False), categorize=False), 1).view(np.int64)
+    if len(short):
+        turn = np.argsort(short)
+        place = np.minimum(np.searchsorted(short, numbers, sorter=turn), len(short) - 1)
+        numbers = np.where(short[turn[place]] == numbers, turn[place] + 1, numbers)
     known, langs = np.concatenate(([0], numbers[: len(example)])), numbers[len(example) :]
     yield rows([langs[owner], known[one], known[two], known[three], times], pa.nulls(len(times), pa.string()))
     if len(named) > REMEMBERED:
@@ -90,12 +98,18 @@ def _edges(batch: pa.RecordBatch, named: set[int]) -> Iterator[pa.RecordBatch]:
     yield rows([none, numbers[new], none, none, none], names.take(pa.array(new)))
 
 
-def _with_edges(texts: DataFrame) -> DataFrame:
+def _with_edges(texts: DataFrame, short: np.ndarray) -> DataFrame:
     named: set[int] = set()
-    return map_texts(texts, lambda x: _edges(x, named), "lang long, w1 long, w2 long, w3 long, n long, name string")
+    return map_texts(texts, lambda x: _edges(x, short, named), "lang long, w1 long, w2 long, w3 long, n long, name string")
 
 
-def _very_common(edges: DataFrame) -> list[int]:
+def _common_words(edges: DataFrame) -> np.ndarray:
+    """The hashes of the most common words, these first."""
+    words = edges.where("name is null").groupBy("w1").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "w1")
+    return np.array([r.w1 for r in words.limit(SHORT_NUMBERS).collect()], np.int64)
+
+
+def _common_nodes(edges: DataFrame) -> list[int]:
     """Hashes of the nodes that leave over a thousandth of these edges, of which there are under a thousand."""
     nodes = edges.where("w2 <> 0").groupBy(F.xxhash64("lang", "w1", "w2").alias("node")).agg(F.sum("n").alias("n"))
     share = F.col("n") * 1000 > F.sum("n").over(Window.partitionBy())
@@ -113,11 +127,13 @@ def phrase_counts(documents: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
     the job fails rather than add their counts up.
     """
     texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    common = _very_common(_with_edges(texts.limit(SAMPLE_TEXTS)))
+    sample = texts.limit(SAMPLE_TEXTS)
+    short = _common_words(_with_edges(sample, np.empty(0, np.int64)))
+    common = _common_nodes(_with_edges(sample, short))
     # All edges of a node meet in one task, except those of very common nodes, which are spread by their last word.
     spread = F.when(F.xxhash64("lang", "w1", "w2").isin(common), F.pmod(F.xxhash64("w3"), F.lit(SPREAD))).otherwise(-1)
     node = ["lang", "w1", "w2", "part"]
-    edges = _with_edges(texts).withColumn("part", spread).repartition(*node)
+    edges = _with_edges(texts, short).withColumn("part", spread).repartition(*node)
     edges = edges.groupBy(*node, "w3", "name").agg(F.sum("n").alias("n"))
 
     zero, frequent = F.lit(0).cast("long"), F.col("n") >= least
@@ -161,11 +177,11 @@ def _ratio(together: Column, left: Column, right: Column) -> Column:
 
 
 def phrase_paths(counts: DataFrame) -> DataFrame:
-    """Compact the graph of frequent phrases: ``lang``, ``first`` (node), ``nodes``, ``edges`` (phrases) and ``n``.
+    """Compact the graph of frequent phrases into paths: ``lang``, ``edges`` (phrases in order) and their count ``n``.
 
     An edge goes on into the next one if both occur as often as the node between them. Each edge points
     at the edge after it; in every round it points twice as far, until all point at the last of their
-    path. Pieces end, so no path is a ring. ``nodes`` lists a path's phrases of two words in order.
+    path. Pieces end, so no path is a ring.
     """
     nodes = counts.where("words = 2").select("lang", F.col("phrase").alias("node"), F.col("n").alias("flow"))
     edges = counts.where("words = 3").select(
@@ -175,9 +191,9 @@ def phrase_paths(counts: DataFrame) -> DataFrame:
         F.substring_index("phrase", " ", -2).alias("head"),
         "n",
     )
-    unbranched = [F.col("flow") == F.col("n")]
-    goes_on = edges.join(nodes.withColumnRenamed("node", "head"), ["lang", "head"]).where(unbranched[0])
-    follows = edges.join(nodes.withColumnRenamed("node", "tail"), ["lang", "tail"]).where(unbranched[0])
+    unbranched = F.col("flow") == F.col("n")
+    goes_on = edges.join(nodes.withColumnRenamed("node", "head"), ["lang", "head"]).where(unbranched)
+    follows = edges.join(nodes.withColumnRenamed("node", "tail"), ["lang", "tail"]).where(unbranched)
     after = goes_on.select("lang", "edge", F.col("head").alias("node")).join(
         follows.select("lang", F.col("tail").alias("node"), F.col("edge").alias("last")), ["lang", "node"]
     )

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 #: Texts are taken together up to so many bytes; a longer text is taken alone.
-BYTES_AT_ONCE = 1 << 23
+BYTES_AT_ONCE = 1 << 21
 
 #: By the bytes that a word still has: keeps those of eight bytes, the first one highest.
 _LEFT = np.array([0, *((1 << 64) - (1 << 64 - 8 * k) for k in range(1, 9))], dtype=np.uint64)
