@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from ledgerspark.functions.text import match_key, to_cyrillic, to_latin
 from ledgerspark.operators import ledger as lg
+from ledgerspark.operators import rule_index as ri
 from ledgerspark.operators import rules as ru
+from ledgerspark.plans import rules_jobs
 from ledgerspark.sources.rule_files import load_rules
 from ledgerspark.sources.tables import read_table
 
@@ -112,17 +114,63 @@ def test_categorize_matches_first_match_scan(spark, request, table_dir):
     assert rows_of(got, "user_id", "raw_source", "row_seq", "transaction_id", "category", "category_source") == want
 
 
-def test_user_rule_beats_seed_rule(spark):
-    ledger = lg.conform_ledger(ledger_rows(spark, [dict(amount=-100, merchant="Пятёрочка у дома")]))
-    builtin = spark.createDataFrame([(1, "pyaterochka", "groceries", "merchant", "contains", "expense")],
-                                    "position int, pattern string, category string, field string, match_type string, direction string")
-    files = spark.createDataFrame(
-        [("r.json", "u1", json.dumps([{"pattern": "Пятёрочка", "category": "family_budget", "field": "merchant",
-                                       "match_type": "contains", "direction": "expense"}]))],
-        "path string, user_id string, content string",
+@pytest.mark.parametrize("broadcast", [0, 200_000])
+def test_long_rule_lists_are_searched_through_the_index(spark, small, monkeypatch, broadcast):
+    """The index finds the same categories as direct comparison, and few pairs."""
+    ledger = lg.conform_ledger(read_table(spark, small, "transactions"))
+    user_rules, builtin = load_rules(read_table(spark, small, "rule_files")), read_table(spark, small, "builtin_rules")
+    columns = ("user_id", "raw_source", "row_seq", "transaction_id", "category", "category_source")
+    direct = rows_of(ru.categorize(ledger, builtin, user_rules), *columns)
+    pairs = []
+
+    def indexed(texts, rules, on):
+        found = ri.possible_matches(texts, rules, on, direct_rules=0)
+        pairs.append((found.count(), texts.join(rules, on).count()))
+        return found
+
+    monkeypatch.setattr(ri, "BROADCAST_ENTRIES", broadcast)
+    monkeypatch.setattr(ru, "possible_matches", indexed)
+    assert rows_of(ru.categorize(ledger, builtin, user_rules), *columns) == direct
+    assert all(met < every / 4 for met, every in pairs)
+
+
+def test_short_patterns_are_found_through_the_index(spark):
+    texts = spark.createDataFrame([("ab c", None, "x"), ("q", "bc", None), (None, None, None)], "t0 string, t1 string, t2 string")
+    rules = spark.createDataFrame(
+        [(1, "b", None, None), (2, "b c", None, "zz"), (3, "q", "x", None), (4, "abc", None, None)],
+        "prio long, p0 string, p1 string, p2 string",
     )
-    got = ru.categorize(ledger, builtin, load_rules(files)).collect()[0]
-    assert (got.category, got.category_source) == ("family_budget", "user")
+    both = [x.withColumn("field", F.lit("both")) for x in (texts, rules)]
+    found = ri.possible_matches(*both, ["field"], direct_rules=0).where(ru._match(True))
+    assert set(rows_of(found, "t0", "prio")) == {("ab c", 1), ("ab c", 2), ("ab c", 3), ("q", 1), ("q", 3)}
+
+
+def test_own_rule_comes_before_seed_rule(spark):
+    """A user files a taxi firm under work trips; the seed rule still serves everyone else."""
+    rows = [dict(user_id=u, amount=-900, merchant="ВЕТЕР*TAXI ночь") for u in ("u1", "u2")]
+    ledger = lg.conform_ledger(ledger_rows(spark, rows))
+    seed = "position int, pattern string, category string, field string, match_type string, direction string"
+    builtin = spark.createDataFrame([(1, "taxi", "transport", "merchant", "contains", "any")], seed)
+    own = json.dumps([{"pattern": "veter", "category": "work trips", "field": "both", "match_type": "contains", "direction": "any"}])
+    files = spark.createDataFrame([("u1.json", "u1", own)], "path string, user_id string, content string")
+    got = ru.categorize(ledger, builtin, load_rules(files))
+    assert rows_of(got, "user_id", "category", "category_source") == [("u1", "work trips", "user"), ("u2", "transport", "builtin")]
+
+
+def test_categorized_ledger_and_its_coverage(spark, small):
+    """Corrections replace categories; the coverage beside the ledger counts what rules found before."""
+    ledger = rules_jobs.categorize_ledger(spark, small)
+    by_rules = rules_jobs.categorize(spark, small)
+    key = ["user_id", "raw_source", "row_seq", "transaction_id"]
+    assert ledger.count() == by_rules.count()
+    corrected = {(r.user_id, r.transaction_id): r.category for r in rules_jobs.record_corrections(spark, small).collect()}
+    found = {tuple(r[k] for k in key): (r.category, r.category_source) for r in by_rules.collect()}
+    for r in ledger.collect():
+        manual = corrected.get((r.user_id, r.transaction_id))
+        assert (r.category, r.category_source) == ((manual, "manual") if manual else found[tuple(r[k] for k in key)])
+    totals = rules_jobs.categorized_expenses_by_category(spark, small).groupBy("user_id", "currency").agg(F.sum("expense_minor").alias("n"))
+    spent = by_rules.where("amount < 0").groupBy("user_id", "currency").agg((-F.sum("amount")).alias("n"))
+    assert rows_of(totals, "user_id", "currency", "n") == rows_of(spent, "user_id", "currency", "n")
 
 
 def test_load_rules_validation(spark):
