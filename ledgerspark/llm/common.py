@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.session import new_run_dir
@@ -17,12 +19,34 @@ BROADCAST_ROWS = 300_000
 TEXTS_AT_ONCE = 1000
 
 
+_made: ContextVar[list[str] | None] = ContextVar("made", default=None)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that ``stored`` writes within this block once the block ends.
+
+    A result that reads them must be written within the block, outside of ``stored``.
+    """
+    token = _made.set([])
+    try:
+        yield
+    finally:
+        made = _made.get()
+        _made.reset(token)
+        jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+        for path in map(jvm.org.apache.hadoop.fs.Path, made):
+            path.getFileSystem(conf).delete(path, True)
+
+
 def stored(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` to a fresh folder that all executors share and return the written table.
 
     The lineage ends there, so a lost executor costs only the tasks that it was running.
     """
     path = new_run_dir(df.sparkSession, f"llm/{job}")
+    if _made.get() is not None:
+        _made.get().append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

@@ -213,21 +213,21 @@ def one_of_each_group(documents: DataFrame, words: int = SHINGLE_WORDS, percent:
 
     All columns are kept. Rows without words stay, and of repeated rows one does.
     """
-    first = F.min(F.struct(F.isnull("doc_id").alias("last"), "doc_id", "text_key")).alias("x")
-    groups = similar_texts(documents, words, percent).where("component is not null")
-    chosen = groups.groupBy("component").agg(first).select(F.col("x.doc_id").alias("d"), F.col("x.text_key").alias("t"))
-    rows = documents.select(
-        F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("row"), "doc_id", F.xxhash64("text").alias("text_key")
-    )
-    wordless = ~F.coalesce(F.col("row.text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    texts = similar_texts(documents, words, percent).where("component is not null")
+    texts = texts.groupBy("component", "doc_id", "text_key").agg(F.count("*").alias("copies"))
+    texts = stored(texts, "grouped_texts")
+    chosen = F.min(F.struct(F.isnull("doc_id").alias("last"), "doc_id", "text_key")).alias("x")
+    chosen = texts.groupBy("component").agg(chosen).select("component", F.col("x.doc_id").alias("d"), F.col("x.text_key").alias("t"))
+    stays = F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("text_key") == F.col("t"))
+    # Only what has to go or occurs several times is looked up, so most texts need not be shuffled.
+    known = texts.join(chosen, "component").select(F.col("doc_id").alias("_d"), F.col("text_key").alias("_t"), "copies", stays.alias("stays"))
+    known = broadcast_if_small(stored(known.where("copies > 1 or not stays"), "repeated_texts"))
+    row = F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("row")
+    rows = documents.select(row, "doc_id", F.xxhash64("text").alias("text_key"))
+    rows = rows.join(known, F.col("doc_id").eqNullSafe(F.col("_d")) & (F.col("text_key") == F.col("_t")), "left")
     repeated = Window.partitionBy("doc_id", "text_key").orderBy(F.lit(1))
-    kept = (
-        rows.where(~wordless)
-        .join(chosen, F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("text_key") == F.col("t")), "left_semi")
-        .withColumn("copy", F.row_number().over(repeated))
-        .where("copy = 1")
-    )
-    return kept.select("row.*").union(rows.where(wordless).select("row.*"))
+    once = rows.where("stays").withColumn("copy", F.row_number().over(repeated)).where("copy = 1")
+    return rows.where("stays is null").select("row.*").union(once.select("row.*"))
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
