@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerspark.llm import byte_bpe, line_dedup, mixing, ngram_join, quality_rules
-from ledgerspark.llm.common import stored
+from ledgerspark.llm.common import temporary_tables
+from ledgerspark.session import new_run_dir
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,8 +48,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents; each stage's result is written before the next reads it."""
+    """Apply all stages to the folder's documents.
+
+    Each stage's result is written before the next one reads it, and the stage's own tables are then deleted.
+    """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    out = new_run_dir(spark, "llm/pipeline")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), f"pipeline/{name.replace(' ', '_')}")
+        path = f"{out}/{name.replace(' ', '_')}"
+        with temporary_tables(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
