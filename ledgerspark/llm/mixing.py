@@ -162,11 +162,18 @@ def mixed_texts(documents: DataFrame) -> DataFrame:
     """
     keys = ("doc_id", "source", "text_key")
     copies = Window.partitionBy(*keys).orderBy(F.lit(1))
-    plan = mix_documents(documents).where("taken > 0").withColumn("copy", F.row_number().over(copies))
+    mixed = stored(mix_documents(documents).select(*keys, "taken", "parts"), "document_parts")
+    plan = mixed.where("taken > 0").withColumn("copy", F.row_number().over(copies))
     plan = plan.select(*(F.col(k).alias(f"_{k}") for k in (*keys, "copy")), "parts")
     rows = documents.select(
         F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("row"), "doc_id", "source", F.xxhash64("text").alias("text_key")
-    ).withColumn("copy", F.row_number().over(copies))
+    )
+    # Only repeated rows are numbered, so that the others' texts are shuffled once.
+    repeated = mixed.groupBy(*(F.col(k).alias(f"again_{k}") for k in keys)).agg((F.count("*") > 1).alias("again"))
+    repeated = stored(repeated.where("again"), "repeated_rows")
+    rows = rows.join(broadcast_if_small(repeated), [F.col(k).eqNullSafe(F.col(f"again_{k}")) for k in keys], "left")
+    single = rows.where("again is null").withColumn("copy", F.lit(1))
+    rows = single.union(rows.where("again").withColumn("copy", F.row_number().over(copies))).select("row", *keys, "copy")
     same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in (*keys, "copy")]
     most = F.array_max(F.transform("parts", lambda x: x["times"]))
     words = F.regexp_extract_all("row.text", F.lit(_WORD + r"[\x20\x09-\x0D]*"), F.lit(0))

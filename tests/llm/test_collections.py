@@ -139,3 +139,15 @@ def test_permutation_is_one_to_one(spark):
     for n in (1, 2, 37):
         found = spark.range(n).select(mixing.permuted(F.col("id"), F.lit(n), F.lit("key")).alias("x")).collect()
         assert sorted(r.x for r in found) == list(range(n))
+
+
+def test_repeated_rows_are_mixed_apart(spark):
+    """Each of several equal rows gives the words that the mix takes of it, and no more."""
+    texts = [_words(f"r{i}", 150 + i) for i in range(6)]
+    rows = [(i, t, "one" if i % 2 else None, 0, "") for i, t in enumerate(texts) for _ in range(1 + 4 * (i < 3))]
+    documents = spark.createDataFrame(rows, SCHEMA)
+    taken = {r.doc_id: r.n for r in mixing.mix_documents(documents).groupBy("doc_id").agg({"taken": "sum"}).toDF("doc_id", "n").collect()}
+    found = dict.fromkeys(taken, 0)
+    for r in mixing.mixed_texts(documents).collect():
+        found[r.doc_id] += len(r.text.split())
+    assert found == taken and sum(taken.values()) > 0
