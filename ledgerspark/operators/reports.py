@@ -7,11 +7,8 @@ ledger snapshot, and counting rows per scope is a grouped aggregate.
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
+from datetime import datetime
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,7 +27,6 @@ FULL_TABLES = [
 ]
 FEEDBACK_TABLE = "flagged_feedback_summary"
 EXPORT_FORMATS = ("csv",)
-UTF8_BOM = bytes.fromhex("efbbbf")
 _CSV_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss'Z'",
     "escape": '"',
@@ -107,24 +103,24 @@ def file_name(table_name: Column) -> Column:
 
 
 def export_manifest(
-    listing: DataFrame, tables: dict[str, DataFrame], generated_at: Column, formats: list[str] = ("csv",)
+    listing: DataFrame, tables: dict[str, DataFrame], generated_at: datetime, formats: list[str] = ("csv",)
 ) -> tuple[DataFrame, list[str]]:
     """Manifest rows for the exported files, and warnings for unknown formats and blank names.
 
-    ``generated_at`` is supplied by the caller, so a manifest is reproducible.
+    It is an error if no table or no format is left to export.
     """
     warnings = [f"unknown export format: {f}" for f in formats if f not in EXPORT_FORMATS]
     valid = {n: t for n, t in tables.items() if n and n.strip()}
     warnings += ["blank table name" for n in tables if not (n and n.strip())]
-    if not any(f in EXPORT_FORMATS for f in formats):
-        return listing.limit(0).select(*SCOPE), warnings + ["no table can be exported"]
+    if not valid or not any(f in EXPORT_FORMATS for f in formats):
+        raise ValueError("; ".join([*warnings, "no table can be exported"]))
     widths = F.create_map(*[x for n, t in valid.items() for x in (F.lit(n), F.lit(len(t.columns)))])
     manifest = listing.where(F.col("table_name").isin(list(valid))).select(
         *SCOPE, "table_name",
         file_name(F.col("table_name")).alias("file_name"),
         "row_count",
         widths[F.col("table_name")].cast("int").alias("column_count"),
-        generated_at.cast("timestamp").alias("generated_at"),
+        F.lit(generated_at).cast("timestamp").alias("generated_at"),
     )
     return manifest, warnings
 
@@ -139,62 +135,24 @@ def _flat_for_csv(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def csv_files(tables: dict[str, DataFrame]) -> DataFrame:
-    """Per scope and table: the file name and its bytes (BOM, header, one line per row).
-
-    Lines are built by ``to_csv`` on the executors and assembled per file; a
-    file holds one scope's rows of one table, which is bounded by what a
-    report shows for one user and currency.
-    """
-    files = None
-    for name, df in tables.items():
-        flat = _flat_for_csv(df)
-        header = ",".join(flat.columns)
-        line = F.to_csv(F.struct(*[F.col(c) for c in flat.columns]), _CSV_OPTIONS)
-        per_scope = flat.select(*SCOPE, line.alias("line")).groupBy(*SCOPE).agg(
-            F.array_sort(F.collect_list("line")).alias("lines")
-        )
-        text = F.concat(F.lit(header + "\n"), F.array_join(F.transform("lines", lambda x: F.concat(x, F.lit("\n"))), ""))
-        f = per_scope.select(
-            *SCOPE, file_name(F.lit(name)).alias("file_name"),
-            F.concat(F.lit(UTF8_BOM), F.encode(text, "UTF-8")).alias("content"),
-        )
-        files = f if files is None else files.unionByName(f)
-    return files
-
-
-def empty_csv_files(listing: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
-    """Header-only files for listed (scope, table) pairs without rows."""
-    headers = F.create_map(*[x for n, t in tables.items() for x in (F.lit(n), F.lit(",".join(_flat_for_csv(t).columns) + "\n"))])
-    empty = listing.where(F.col("row_count") == 0)
-    return empty.select(
-        *SCOPE, file_name(F.col("table_name")).alias("file_name"),
-        F.concat(F.lit(UTF8_BOM), F.encode(headers[F.col("table_name")], "UTF-8")).alias("content"),
-    )
-
-
-def _write_files(root: str):
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyarrow import fs
-
-        filesystem, base = fs.FileSystem.from_uri(root) if "://" in root else (fs.LocalFileSystem(), root)
-        filesystem.create_dir(base, recursive=True)
-        for batch in batches:
-            written = []
-            for name, content in zip(batch["file_name"], batch["content"]):
-                with filesystem.open_output_stream(f"{base}/{name}") as out:
-                    out.write(bytes(content))
-                written.append(name)
-            yield pd.DataFrame({"file_name": written})
-
-    return write
+def scope_folder() -> Column:
+    """A folder of its own for each scope's files, since the names of two scopes may give the same slug."""
+    return F.lower(F.hex(F.xxhash64(*SCOPE)))
 
 
-def write_files(files: DataFrame, root: str) -> DataFrame:
-    """Write each (file_name, content) row as a file under ``root``, from the executors.
+def csv_chunks(manifest: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """The exported files, line by line, as ``file_name`` (with the scope's folder) and ``content``.
 
-    The writer is shipped by value, so executors need no installed copy of
-    this package; ``root`` may be a local path or any URI pyarrow can open.
+    A file starts with the byte order mark and the header, also if its table has no rows. All lines of a file
+    follow one another in one partition; Spark sorts them on disk if need be, so no file is held in memory.
     """
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    return files.select("file_name", "content").mapInPandas(_write_files(root), "file_name string")
+    flat = {name: _flat_for_csv(df) for name, df in tables.items()}
+    headers = F.create_map(*[F.lit(x) for name, df in flat.items() for x in (name, "\ufeff" + ",".join(df.columns))])
+    lines = manifest.select(*SCOPE, "table_name", F.lit(0).alias("part"), headers[F.col("table_name")].alias("line"))
+    for name, df in flat.items():
+        line = F.to_csv(F.struct(*[F.col(c) for c in df.columns]), _CSV_OPTIONS)
+        lines = lines.union(df.select(*SCOPE, F.lit(name), F.lit(1), line))
+    path = F.concat(scope_folder(), F.lit("/"), file_name(F.col("table_name")))
+    lines = lines.select(path.alias("file_name"), "part", "line").repartition("file_name")
+    content = F.encode(F.concat("line", F.lit("\n")), "UTF-8")
+    return lines.sortWithinPartitions("file_name", "part", "line").select("file_name", content.alias("content"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,15 +17,20 @@ from ledgerspark.operators import reports as rp
 from ledgerspark.plans.insight_jobs import insights_of
 from ledgerspark.plans.spending_jobs import conformed, ledger_in_base_currency
 from ledgerspark.session import ensure_utc, new_run_dir, write_parquet_all
+from ledgerspark.sources.file_sink import write_chunks
 from ledgerspark.sources.tables import read_table
 
 SCOPE = ["user_id", "currency"]
 
 
-def _tables(spark: SparkSession, folder: str, ledger: DataFrame, out: str) -> dict[str, DataFrame]:
-    """Report plans; the flagged ledger and recurring payments, which several tables share, are written once."""
+def _settings(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Current budgets and verdicts."""
     budgets = bu.parse_budgets(read_table(spark, folder, "budgets"))
-    feedback = fb.upsert_feedback(read_table(spark, folder, "feedback_events"))
+    return budgets, fb.upsert_feedback(read_table(spark, folder, "feedback_events"))
+
+
+def _tables(spark: SparkSession, ledger: DataFrame, budgets: DataFrame, feedback: DataFrame, out: str) -> dict[str, DataFrame]:
+    """Report plans; the flagged ledger and recurring payments, which several tables share, are written once."""
     write_parquet_all({
         f"{out}/shared/anomalies": an.detect_anomalies(ledger),
         f"{out}/shared/recurring": rc.recurring_expenses(ledger),
@@ -45,7 +52,7 @@ def build_report(
     """
     (conformed(spark, folder) if ledger is None else ledger).write.parquet(f"{out}/ledger")
     ledger = spark.read.parquet(f"{out}/ledger")
-    tables = _tables(spark, folder, ledger, out)
+    tables = _tables(spark, ledger, *_settings(spark, folder), out)
     write_parquet_all({
         f"{out}/tables/{name}": df.repartition(*SCOPE).sortWithinPartitions(*SCOPE) for name, df in tables.items()
     })
@@ -70,30 +77,73 @@ def consolidated_dashboard_report(spark: SparkSession, folder: str) -> DataFrame
     return listing.withColumnRenamed("currency", "base_currency")
 
 
-def _as_of(spark: SparkSession, folder: str):
-    """The report's generation time: the latest import into the ledger (reproducible)."""
-    return read_table(spark, folder, "transactions").select(F.max("imported_at")).scalar()
+_ACCOUNT = "user_id string, account string"
 
 
-def export_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Export every scope's report tables as CSV files; return the manifest."""
-    out = new_run_dir(spark, "export")
+def account_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Spending and budgets of every bank account by itself, in source currencies and in the user's base currency.
+
+    An account has the budgets that were set for it; those for all accounts don't apply. Rows without an
+    account belong to no report. The other report tables of each account are written beside.
+    """
+    out = new_run_dir(spark, "account_reports")
+    budgets, feedback = _settings(spark, folder)
+    # User and account together take the place of the user, so that every table is made per account.
+    holder = F.to_json(F.struct("user_id", "account"))
+    budgets = budgets.where("account_key <> ''").withColumnRenamed("account_key", "account").withColumn("user_id", holder)
+    budgets = budgets.drop("account").withColumn("account_key", F.lit(""))
+
+    def by_account(df: DataFrame) -> DataFrame:
+        held = F.from_json("user_id", _ACCOUNT)
+        return df.withColumn("_held", held).select("_held.*", *[c for c in df.columns if c not in ("user_id", "account")])
+
+    found = []
+    for view, ledger in (("source", conformed(spark, folder)), ("base", ledger_in_base_currency(spark, folder))):
+        ledger.where("account <> ''").withColumn("user_id", holder).write.parquet(f"{out}/{view}/ledger")
+        ledger = spark.read.parquet(f"{out}/{view}/ledger")
+        held = ledger.select(F.from_json("user_id", _ACCOUNT)["user_id"].alias("_user"), "user_id", "transaction_id").distinct()
+        verdicts = feedback.withColumnRenamed("user_id", "_user").join(held, ["_user", "transaction_id"]).select(*feedback.columns)
+        tables = _tables(spark, ledger, budgets, verdicts, f"{out}/{view}")
+        usage = bu.spending_and_budgets(ledger, budgets).withColumn("view", F.lit(view))
+        tables["budget_usage"] = usage
+        write_parquet_all({
+            f"{out}/{view}/tables/{name}": by_account(df).repartition("user_id", "account") for name, df in tables.items()
+        })
+        found.append(spark.read.parquet(f"{out}/{view}/tables/budget_usage"))
+    return found[0].unionByName(found[1]).select(
+        "user_id", "view", "account", "currency", "category", "expense_minor", "share_percent", "budget_minor",
+        "usage_percent", "is_over_budget", "remaining_minor",
+    )
+
+
+def write_export(spark: SparkSession, folder: str, out: str, generated_at: datetime | None = None) -> DataFrame:
+    """Write every scope's report tables as CSV files under ``out/files``; return the manifest.
+
+    ``generated_at`` is noted in the manifest, by default the time of the run. Files appear all at once; if the
+    job fails, there are none.
+    """
     listing, tables = build_report(spark, folder, out)
-    manifest, warnings = rp.export_manifest(listing, tables, _as_of(spark, folder))
-    files = rp.csv_files(tables).unionByName(rp.empty_csv_files(listing, tables))
-    rp.write_files(files, f"{out}/files").write.parquet(f"{out}/written")
+    manifest, warnings = rp.export_manifest(listing, tables, generated_at or datetime.now(timezone.utc))
+    write_chunks(rp.csv_chunks(manifest, tables), f"{out}/files")
     manifest.write.parquet(f"{out}/manifest")
     spark.createDataFrame([(w,) for w in warnings], "warning string").write.parquet(f"{out}/warnings")
     return spark.read.parquet(f"{out}/manifest")
 
 
+def export_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Export every scope's report tables as CSV files; return the manifest."""
+    return write_export(spark, folder, new_run_dir(spark, "export"))
+
+
 def export_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """The CSV bytes of every exported report file."""
+    """The exported report files as they were written, with the scope that each belongs to."""
     out = new_run_dir(spark, "export_csv")
-    listing, tables = build_report(spark, folder, out)
-    files = rp.csv_files(tables).unionByName(rp.empty_csv_files(listing, tables))
-    files.write.parquet(f"{out}/files")
-    return spark.read.parquet(f"{out}/files")
+    manifest = write_export(spark, folder, out)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{out}/files")
+    place = F.split("path", "/")
+    files = files.select(F.get(place, F.size(place) - 2).alias("folder"), F.get(place, F.size(place) - 1).alias("file_name"), "content")
+    named = manifest.select("user_id", "currency", "file_name", rp.scope_folder().alias("folder"))
+    return named.join(files, ["folder", "file_name"]).select("user_id", "currency", "file_name", "content")
 
 
 def localize_results(spark: SparkSession, folder: str) -> DataFrame:

@@ -53,6 +53,8 @@ class _ChunkWriter(DataSourceArrowWriter):
                         if folder is None:
                             folder = f"{self._unfinished(base)}/{attempt}"
                             store.create_dir(folder, recursive=True)
+                        if "/" in name:
+                            store.create_dir(f"{folder}/{name.rpartition('/')[0]}", recursive=True)
                         names.add(name)
                         current, out = name, store.open_output_stream(f"{folder}/{name}", compression=None)
                     if content.is_valid:
@@ -96,7 +98,8 @@ class ChunkSink(DataSource):
 def write_chunks(chunks: DataFrame, root: str) -> None:
     """Write rows of ``file_name`` and ``content`` (binary) as files below ``root``.
 
-    Rows with the same name are chunks of one file; they must follow one another in one partition. Each
+    Rows with the same name are chunks of one file; they must follow one another in one partition. A name may
+    begin with folders. Each
     chunk goes to the file as it comes, so a file may be larger than memory. Tasks write to a folder of
     unfinished files, and each task's folder moves to ``root/part-*`` once all have finished. If the job
     fails, no file is left. ``root`` is a folder that all executors reach, on a file system that renames

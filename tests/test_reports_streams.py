@@ -5,14 +5,19 @@ from __future__ import annotations
 import csv
 import io
 import tempfile
+from datetime import datetime, timezone
 
-from helpers import rows_of, ts
+import pytest
+from helpers import ledger_rows, rows_of, ts
 from pyspark.sql import functions as F
 
 from ledgerspark.operators import feedback as fb
 from ledgerspark.operators import ledger as lg
 from ledgerspark.operators import reports as rp
 from ledgerspark.operators import spending as sp
+from ledgerspark.plans import report_jobs
+from ledgerspark.session import new_run_dir
+from ledgerspark.sources.file_sink import write_chunks
 from ledgerspark.sources.tables import read_table
 from ledgerspark.streaming import jobs
 
@@ -23,19 +28,78 @@ def test_slug(spark):
     assert got == ["отчёт_u1_rub__monthly_expenses.csv", "отчёт_u_2__monthly_expenses.csv"]
 
 
+def _listing(spark, rows):
+    return spark.createDataFrame(rows, "user_id string, currency string, table_name string, row_count bigint")
+
+
 def test_csv_round_trip(spark):
     rows = [("u1", "RUB", 'Кафе "Ёлка", центр', ts("2026-01-02 03:04:05"), 12.5, None),
             ("u1", "RUB", "  padded  ", ts("2026-01-03 00:00:00"), 1.0, "x\ny")]
     table = spark.createDataFrame(rows, "user_id string, currency string, name string, at timestamp, v double, note string")
-    files = rp.csv_files({"t": table}).collect()
-    assert len(files) == 1
-    content = bytes(files[0].content)
-    assert content.startswith(rp.UTF8_BOM)
-    parsed = list(csv.DictReader(io.StringIO(content[3:].decode("utf-8"), newline="")))
+    # Two users whose names give one slug; the second has no rows.
+    listing = _listing(spark, [("u1", "RUB", "t", 2), ("U-1", "RUB", "t", 0), ("u 1", "RUB", "t", 0)])
+    manifest, warnings = rp.export_manifest(listing, {"t": table, " ": table}, ts("2026-02-01"), ["csv", "pdf"])
+    assert warnings == ["unknown export format: pdf", "blank table name"]
+    assert {(r.row_count, r.column_count, r.generated_at) for r in manifest.collect()} == {(n, 6, datetime(2026, 2, 1)) for n in (0, 2)}
+    root = new_run_dir(spark, "test_export")
+    write_chunks(rp.csv_chunks(manifest, {"t": table}), root)
+    files = [bytes(r.content) for r in spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root).collect()]
+    assert len(files) == 3 and all(f.startswith(b"\xef\xbb\xbfuser_id,currency,name,at,v,note\n") for f in files)
+    parsed = list(csv.DictReader(io.StringIO(max(files, key=len)[3:].decode("utf-8"), newline="")))
     got = sorted((r["name"], r["at"], float(r["v"]), r["note"]) for r in parsed)
     assert got == [('  padded  ', "2026-01-03T00:00:00Z", 1.0, "x\ny"), ('Кафе "Ёлка", центр', "2026-01-02T03:04:05Z", 12.5, "")]
 
 
+def test_export_without_a_valid_table_is_an_error(spark):
+    listing = _listing(spark, [("u1", "RUB", "t", 2)])
+    for tables, formats in (({" ": listing}, ["csv"]), ({"t": listing}, ["xlsx"]), ({}, ["csv"])):
+        with pytest.raises(ValueError, match="no table can be exported"):
+            rp.export_manifest(listing, tables, ts("2026-02-01"), formats)
+
+
+def test_exported_files_hold_the_listed_rows(spark, odd):
+    """Every file of the manifest exists once and has as many records as listed."""
+    out = new_run_dir(spark, "test_export")
+    before = datetime.now(timezone.utc).replace(tzinfo=None)
+    manifest = report_jobs.write_export(spark, odd, out).collect()
+    assert len({r.generated_at for r in manifest}) == 1 and manifest[0].generated_at >= before
+    found = {}
+    for r in spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{out}/files").collect():
+        records = list(csv.DictReader(io.StringIO(bytes(r.content)[3:].decode(), newline="")))
+        found.setdefault(r.path.rpartition("/")[2], []).append(len(records))
+    listed = {}
+    for r in manifest:
+        listed.setdefault(r.file_name, []).append(r.row_count)
+    assert {k: sorted(v) for k, v in found.items()} == {k: sorted(v) for k, v in listed.items()}
+
+
+def test_account_reports(spark, tmp_path):
+    """Accounts have their own spending and budgets, in both views."""
+    rows = [dict(amount=a, currency=c, account=k, category="food", date="2026-01-05", merchant="m")
+            for a, c, k in [(-500, "RUB", "card"), (-700, "RUB", "card"), (-10, "USD", "card"), (-900, "RUB", "cash"), (-1, "RUB", ""), (50, "RUB", "card")]]
+    tables = {
+        "transactions": ledger_rows(spark, rows),
+        "budgets": spark.createDataFrame(
+            [(1, "u1", "RUB", "card", "food", "10", ts("2026-01-01")), (2, "u1", None, "card", "food", "0.50", ts("2026-01-01")),
+             (3, "u1", None, None, "food", "99", ts("2026-01-01"))],
+            "budget_id bigint, user_id string, currency string, account string, category string, amount_text string, updated_at timestamp"),
+        "fx_quotes": spark.createDataFrame([(1, "RUB", "USD", "90")], "position bigint, base_currency string, currency string, rate string"),
+        "users": spark.createDataFrame([("u1", None)], "user_id string, base_currency string"),
+        "feedback_events": spark.createDataFrame(
+            [], "event_id bigint, received_at timestamp, user_id string, transaction_id string, verdict string, reasons array<string>, comment string, context string"),
+    }
+    for name, df in tables.items():
+        df.write.parquet(f"{tmp_path}/{name}.parquet")
+    got = rows_of(report_jobs.account_reports(spark, str(tmp_path)), "view", "account", "currency", "expense_minor", "budget_minor", "is_over_budget")
+    assert got == [
+        ("base", "card", "RUB", 2100, 1000, True),
+        ("base", "cash", "RUB", 900, 0, False),
+        ("source", "card", "RUB", 1200, 1000, True),
+        ("source", "card", "USD", 10, 50, False),
+        ("source", "cash", "RUB", 900, 0, False),
+    ]
+
+
 def _land(df, folder, parts):
     chunks = df.withColumn("_c", F.abs(F.hash(*df.columns)) % parts)
     for i in range(parts):
