@@ -41,24 +41,28 @@ def report_tables(
     feedback_records: DataFrame,
     anomalies: DataFrame | None = None,
     recurring: DataFrame | None = None,
+    totals: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
     """Every report table of every scope, as lazy plans over one ledger.
 
-    ``anomalies`` and ``recurring`` may be passed in already computed (for
-    example written once and read back), since several tables share them.
+    ``anomalies``, ``recurring`` and ``totals`` (of ``spending_totals``) may be passed
+    in already computed (for example written once and read back), since several
+    tables share them.
     """
+    totals = sp.spending_totals(ledger) if totals is None else totals
+    monthly = totals.where("by_month")
     recurring = rc.recurring_expenses(ledger) if recurring is None else recurring
     subs = ins.subscription_insights(recurring)
-    growth = ins.growth_insights(ins.category_growth(ledger))
+    growth = ins.growth_insights(ins.category_growth(monthly))
     summary = ins.savings_recommendation(subs, growth)
     anomalies = an.detect_anomalies(ledger) if anomalies is None else anomalies
     flagged = an.flagged_transactions(anomalies)
     return {
-        "expenses_by_category": sp.expenses_by_category(ledger),
-        "budget_usage": bu.budget_usage(ledger, parsed_budgets),
-        "period_comparison": sp.period_comparison(ledger, months=3),
-        "monthly_expenses": sp.monthly_expenses(ledger),
-        "top_merchants": sp.top_merchants(ledger, limit=10),
+        "expenses_by_category": sp.expenses_by_category(monthly),
+        "budget_usage": bu.budget_usage(monthly, parsed_budgets),
+        "period_comparison": sp.period_comparison(monthly, months=3),
+        "monthly_expenses": sp.monthly_expenses(monthly),
+        "top_merchants": sp.largest_merchants(totals.where("not by_month"), limit=10),
         "recurring_expenses": recurring,
         "financial_insights": ins.financial_insights(subs, growth, summary),
         "anomaly_summary": an.anomaly_summary(anomalies, an.user_baseline(ledger)),

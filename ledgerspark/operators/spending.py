@@ -150,8 +150,12 @@ def top_merchants(
     Order: expense desc, transactions desc, merchant by code point. The rank
     filter is planned as a window group limit on the aggregated rows.
     """
+    return largest_merchants(merchant_expenses(ledger, keys, amount_column), limit, keys)
+
+
+def largest_merchants(per_merchant: DataFrame, limit: int = 10, keys: list[str] = SCOPE) -> DataFrame:
+    """``top_merchants`` of totals that ``merchant_expenses`` or ``spending_totals`` has found."""
     k = limit if limit and limit >= 1 else 1
-    per_merchant = merchant_expenses(ledger, keys, amount_column)
     w = Window.partitionBy(*keys).orderBy(
         F.col("expense_minor").desc(), F.col("expense_count").desc(), F.col("merchant_display").asc()
     )
@@ -166,6 +170,24 @@ def top_merchants(
     )
 
 
+def spending_totals(ledger: DataFrame, keys: list[str] = SCOPE) -> DataFrame:
+    """All that grouped spending tables need, from one pass over the ledger by grouping sets.
+
+    Rows with ``by_month`` have the expenses of a category and calendar month as ``amount`` (below 0, or null if there
+    were none) and the month as ``date``; they can stand in for the ledger wherever only totals count, and every
+    scope has one. The other rows have a merchant's ``expense_count`` and ``expense_minor``.
+    """
+    month = F.date_trunc("month", F.col("date")).alias("date")
+    rows = ledger.select(*keys, "category", month, "merchant_display", _expense("amount").alias("expense"))
+    sets = [[*keys, "category", "date"], [*keys, "merchant_display"]]
+    totals = rows.groupingSets([[F.col(c) for c in s] for s in sets], *keys, "category", "date", "merchant_display").agg(
+        (F.grouping("merchant_display") == 1).alias("by_month"),
+        F.count("expense").alias("expense_count"),
+        F.sum("expense").cast("bigint").alias("expense_minor"),
+    )
+    return totals.where("by_month or expense_count > 0").withColumn("amount", F.when(F.col("by_month"), -F.col("expense_minor")))
+
+
 def _pct_sql(num: str, den: str) -> str:
     """SQL for 100 * num / den rounded half to even at 2 decimals (num >= 0, den > 0)."""
     q = f"(({num}) * 10000) // ({den})"

@@ -14,6 +14,7 @@ from ledgerspark.operators import fx
 from ledgerspark.operators import localize as lz
 from ledgerspark.operators import recurring as rc
 from ledgerspark.operators import reports as rp
+from ledgerspark.operators import spending as sp
 from ledgerspark.plans.insight_jobs import insights_of
 from ledgerspark.plans.spending_jobs import conformed, ledger_in_base_currency
 from ledgerspark.session import ensure_utc, new_run_dir, write_parquet_all
@@ -30,14 +31,16 @@ def _settings(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
 
 
 def _tables(spark: SparkSession, ledger: DataFrame, budgets: DataFrame, feedback: DataFrame, out: str) -> dict[str, DataFrame]:
-    """Report plans; the flagged ledger and recurring payments, which several tables share, are written once."""
+    """Report plans; the flagged ledger, recurring payments and totals, which several tables share, are written once."""
     write_parquet_all({
         f"{out}/shared/anomalies": an.detect_anomalies(ledger),
         f"{out}/shared/recurring": rc.recurring_expenses(ledger),
+        f"{out}/shared/totals": sp.spending_totals(ledger),
     })
     anomalies = spark.read.parquet(f"{out}/shared/anomalies")
     recurring = spark.read.parquet(f"{out}/shared/recurring")
-    return rp.report_tables(ledger, budgets, feedback, anomalies, recurring)
+    totals = spark.read.parquet(f"{out}/shared/totals")
+    return rp.report_tables(ledger, budgets, feedback, anomalies, recurring, totals)
 
 
 def build_report(

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import pytest
 from helpers import ledger_rows, rows_of
 from pyspark.sql import functions as F
 
+from ledgerspark.operators import budgets as bu
 from ledgerspark.operators import fx
+from ledgerspark.operators import insights as ins
 from ledgerspark.operators import ledger as lg
 from ledgerspark.operators import localize as lz
 from ledgerspark.operators import reports as rp
@@ -53,6 +56,24 @@ def test_dashboard_listing_counts_each_table(spark, small):
     assert all(name in rp.FULL_TABLES or name == rp.FEEDBACK_TABLE for _, _, name in counted)
 
 
+@pytest.mark.parametrize("table_dir", ["odd", "small"])
+def test_tables_from_shared_totals_equal_those_from_the_ledger(spark, request, table_dir):
+    """One pass by grouping sets gives what each table finds in the ledger by itself."""
+    folder = request.getfixturevalue(table_dir)
+    ledger = lg.conform_ledger(read_table(spark, folder, "transactions"))
+    budgets = bu.parse_budgets(read_table(spark, folder, "budgets"))
+    totals = sp.spending_totals(ledger)
+    monthly = totals.where("by_month")
+    for of in (sp.expenses_by_category, sp.monthly_expenses, sp.period_comparison, ins.category_growth, lambda x: bu.budget_usage(x, budgets)):
+        assert list(map(str, rows_of_any(of(monthly)))) == list(map(str, rows_of_any(of(ledger))))
+    assert rows_of_any(sp.largest_merchants(totals.where("not by_month"))) == rows_of_any(sp.top_merchants(ledger))
+
+
+def rows_of_any(df):
+    """All rows in an order that nulls don't disturb."""
+    return sorted(map(tuple, df.collect()), key=str)
+
+
 def test_report_slug_of_empty_name(spark):
     df = spark.createDataFrame([("!!!",)], "n string")
     assert df.select(rp.report_slug(F.col("n")).alias("s")).first().s == "report"
