@@ -73,6 +73,8 @@ def draw_blocks(targets: DataFrame) -> DataFrame:
     blocks = F.ceil(F.col("source_size") / BLOCK_WORDS).cast("long")
     rest = F.col("wanted") % F.col("source_size")
     shards = F.greatest(F.lit(1), F.ceil(F.sum("slots").over(Window.partitionBy()) / SHARD_BLOCKS))
+    # The rows are few until they are expanded, so the number of tasks is set here.
+    tasks = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     runs = (
         targets.where("source_size > 0")
         .withColumns({"wanted": wanted, "blocks": blocks})
@@ -80,7 +82,7 @@ def draw_blocks(targets: DataFrame) -> DataFrame:
         .withColumn("shards", shards)
         .where("slots > 0")
         .withColumn("begin", F.explode(F.sequence(F.lit(0), F.col("slots") - 1, F.lit(_SLOTS_AT_ONCE).cast("long"))))
-        .repartition("source", "begin")
+        .repartition(tasks, "source", "begin")
     )
     slot = F.explode(F.sequence("begin", F.least(F.col("begin") + _SLOTS_AT_ONCE, F.col("slots")) - 1))
     whole = F.floor(F.col("source_size") / BLOCK_WORDS)
