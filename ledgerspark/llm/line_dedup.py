@@ -1,11 +1,10 @@
 """Remove lines that a document has in common with an earlier one, found by aligning the two.
 
-Every line that also stands in an earlier document points at the first document that has it. The
-lines that two documents share in this way are aligned as in a patience diff: among lines that occur
-once, the longest sequence in the same order on both sides. A line that occurs several times has no one
-place to align; its n-th occurrence counts as aligned if an earlier document has the line n times.
-Aligned lines that follow one another form blocks, and blocks of some length are removed from the later
-document, however many documents have them.
+Documents meet through blocks of neighbouring lines: the shortest ones that have enough words, each known by a
+hash. Every block that also stands in an earlier document points at the first document that has it. The blocks
+that two documents share in this way are aligned as in a patience diff, by the longest sequence in the same
+order on both sides, and aligned blocks are removed from the later document, however many documents have them.
+A removed block stands in one earlier document as it is, without other lines in between.
 """
 
 from __future__ import annotations
@@ -14,19 +13,19 @@ from bisect import bisect_left
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.llm.common import stored
-from ledgerspark.llm.text_units import text_units, without_spans
+from ledgerspark.llm.common import map_rows, stored
+from ledgerspark.llm.text_units import line_blocks, without_spans
 
 #: Aligned blocks of fewer words stay.
 LEAST_WORDS = 20
 
 
-def longest_in_order(places: list[int]) -> list[int]:
-    """Positions of a longest ascending subsequence of distinct numbers, by patience sorting."""
-    tops: list[int] = []
+def longest_in_order(places: list) -> list[int]:
+    """Positions of a longest ascending subsequence of distinct values, by patience sorting."""
+    tops: list = []
     heads: list[int] = []
     before: list[int] = []
     for i, place in enumerate(places):
@@ -41,72 +40,75 @@ def longest_in_order(places: list[int]) -> list[int]:
     return found[::-1]
 
 
-def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        lines = []
-        for shared in batch.column("shared").to_pylist():
-            once = [x for x in shared if x["place"] is not None]
-            kept = longest_in_order([x["place"] for x in once])
-            lines.append([once[i]["unit"] for i in kept] + [x["unit"] for x in shared if x["place"] is None])
-        names = ["doc_id", "text_key", "first_id"]
-        yield pa.RecordBatch.from_arrays(
-            [*(batch.column(n) for n in names), pa.array(lines, pa.list_(pa.int32()))], names=[*names, "units"]
-        )
+def common_blocks(shared: list[dict]) -> list[dict]:
+    """Align a document's shared blocks with the earlier documents that have them.
+
+    A shared block has its place in the document (``word`` to ``next_word``, ``start`` to ``stop``), the earlier document
+    (``first_id``, ``first_key``) and its ``place`` there. Returns ascending, disjoint blocks, each contiguous on both sides.
+    """
+    partners: dict[tuple, list[dict]] = {}
+    for x in sorted(shared, key=lambda x: (x["word"], x["next_word"])):
+        partners.setdefault((x["first_id"], x["first_key"]), []).append(x)
+    aligned = [
+        xs[i] | {"aligned_with": (partner, xs[i]["place"] - xs[i]["word"])}
+        for partner, xs in partners.items()
+        for i in longest_in_order([(x["place"], i) for i, x in enumerate(xs)])
+    ]
+    blocks: list[dict] = []
+    for x in sorted(aligned, key=lambda x: (x["word"], x["next_word"])):
+        before = blocks[-1] if blocks else None
+        if before and x["next_word"] <= before["next_word"]:
+            continue
+        if before and x["word"] <= before["next_word"]:
+            if x["aligned_with"] == before["aligned_with"]:
+                before.update(next_word=x["next_word"], stop=x["stop"])
+                continue
+            x.update(word=before["next_word"], start=before["stop"])
+        blocks.append(x)
+    return [
+        {"start": x["start"], "stop": x["stop"], "n_words": x["next_word"] - x["word"], "first_doc_id": x["first_id"]}
+        for x in blocks
+    ]
 
 
 def aligned_blocks(documents: DataFrame) -> DataFrame:
     """Blocks of lines that documents share with earlier ones: ``doc_id``, ``text_key`` and ``removed``.
 
     ``removed`` lists structs of ``start``, ``stop`` (code points of the original text), ``n_words`` and
-    ``first_doc_id``, the earlier document that the block's first line was aligned with. The first
-    document with a line always keeps it.
+    ``first_doc_id``, the earlier document that has the whole block. The first document with a block always keeps it.
     """
-    lines = stored(text_units(documents).dropDuplicates(["doc_id", "text_key", "unit"]), "lines")
+    blocks = stored(line_blocks(documents, LEAST_WORDS), "line_blocks")
     rank = F.struct(F.isnull("doc_id").alias("last"), "doc_id", "text_key")
-    in_order = Window.partitionBy("digest", "doc_id", "text_key").orderBy("unit")
-    numbered = lines.select(
-        "digest",
-        "doc_id",
-        "text_key",
-        "unit",
-        F.row_number().over(in_order).alias("occurrence"),
-        F.lead("unit").over(in_order).isNotNull().alias("more"),
-    )
-    numbered = stored(numbered.withColumn("rank", rank), "line_places")
     known = (
-        numbered.groupBy("digest", "occurrence")
-        .agg(F.min(F.struct("rank", F.col("unit").alias("place"), "more")).alias("first"), F.count("*").alias("documents"))
-        .where("documents > 1")
+        blocks.groupBy("digest")
+        .agg(F.min(F.struct(rank.alias("rank"), F.col("word").alias("place"))).alias("first"), F.count("*").alias("n"))
+        .where("n > 1")
     )
-    # Stored, so that the join deals both sides anew and can split a very common line.
-    known = stored(known.drop("documents"), "shared_lines")
-    again = numbered.join(known, ["digest", "occurrence"]).where("rank > first.rank")
-    once = (F.col("occurrence") == 1) & ~F.col("more") & ~F.col("first.more")
-    pairs = (
-        again.groupBy("doc_id", "text_key", F.col("first.rank").alias("first_id"))
-        .agg(F.sort_array(F.collect_list(F.struct("unit", F.when(once, F.col("first.place")).alias("place")))).alias("shared"))
-        .select("doc_id", "text_key", "first_id.doc_id", "shared")
-        .toDF("doc_id", "text_key", "first_id", "shared")
+    # Stored, so that the join deals both sides anew and can split a very common block.
+    known = stored(known.select("digest", "first"), "shared_blocks")
+    place = F.struct(
+        "word",
+        "next_word",
+        "start",
+        "stop",
+        F.col("first.rank.doc_id").alias("first_id"),
+        F.col("first.rank.text_key").alias("first_key"),
+        F.col("first.place").alias("place"),
     )
+    later = blocks.join(known, "digest").where(rank > F.col("first.rank"))
+    shared = later.groupBy("doc_id", "text_key").agg(F.collect_set(place).alias("shared"))
     kind = documents.schema["doc_id"].dataType.simpleString()
-    aligned = pairs.mapInArrow(_aligned, f"doc_id {kind}, text_key long, first_id {kind}, units array<int>")
-    aligned = aligned.select(F.col("doc_id").alias("d"), F.col("text_key").alias("t"), "first_id", F.explode("units").alias("u"))
-    same = F.col("d").eqNullSafe(F.col("doc_id")) & (F.col("t") == F.col("text_key")) & (F.col("u") == F.col("unit"))
-    in_text = Window.partitionBy("doc_id", "text_key").orderBy("unit")
-    return (
-        lines.join(aligned, same)
-        .withColumn("run", F.col("unit") - F.row_number().over(in_text))
-        .groupBy("doc_id", "text_key", "run")
-        .agg(
-            F.min("start").alias("start"),
-            F.max("stop").alias("stop"),
-            F.sum("n_words").alias("n_words"),
-            F.min_by("first_id", "unit").alias("first_doc_id"),
+    removed = f"array<struct<start: int, stop: int, n_words: int, first_doc_id: {kind}>>"
+    numbers = [(name, pa.int32()) for name in ("start", "stop", "n_words")]
+
+    def align(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        block = pa.struct([*numbers, ("first_doc_id", batch.column("doc_id").type)])
+        found = pa.array([common_blocks(x) for x in batch.column("shared").to_pylist()], pa.list_(block))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), batch.column("text_key"), found], names=["doc_id", "text_key", "removed"]
         )
-        .where(F.col("n_words") >= LEAST_WORDS)
-        .groupBy("doc_id", "text_key")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "stop", "n_words", "first_doc_id"))).alias("removed"))
-    )
+
+    return map_rows(shared, align, f"doc_id {kind}, text_key long, removed {removed}")
 
 
 def remove_shared_lines(documents: DataFrame) -> DataFrame:

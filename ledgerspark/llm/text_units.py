@@ -1,4 +1,4 @@
-"""Lines and sentences of whole texts with digests and offsets, and cutting spans out of texts."""
+"""Blocks of lines of whole texts with digests and offsets, and cutting spans out of texts."""
 
 from __future__ import annotations
 
@@ -13,18 +13,19 @@ from ledgerspark.llm.common import map_rows
 from ledgerspark.llm.shingles import chunks, mix, numbered_words, powers
 
 
-def text_units(documents: DataFrame, sentences: bool = False) -> DataFrame:
-    """The units of every text that hold a word: ``doc_id``, ``text_key`` (a hash of the text), ``unit`` (from 0),
-    ``start`` and ``stop`` (in code points), ``n_words`` and ``digest``.
+def line_blocks(documents: DataFrame, least_words: int) -> DataFrame:
+    """The shortest blocks of neighbouring lines that have ``least_words`` words or more.
 
-    A unit is a line or, with ``sentences``, a sentence of a line. Its span runs to the next unit's
-    start, so it includes the line end. Digests ignore the case of A-Z, the amount of white space and
-    one punctuation mark at the end of each word. Null and empty texts have no units.
+    Returns ``doc_id``, ``text_key`` (a hash of the text), ``word`` and ``next_word`` (the block's first word, from 0,
+    and the one after it), ``start`` and ``stop`` (in code points) and ``digest``. From every line, one block runs
+    forwards and one backwards, each until it has enough words; together they cover each longer block.
+
+    A line's span runs to the start of the next line with a word, so it includes the line end. Digests ignore the
+    case of A-Z, the amount of white space and one punctuation mark at the end of each word. Texts with fewer words,
+    null and empty ones among them, have no blocks.
     """
     ignored = np.zeros(256, dtype=bool)
     ignored[list(b".,;:!?")] = True
-    closing = np.zeros(256, dtype=bool)
-    closing[list(b".!?")] = True
 
     def convert(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         done = 0
@@ -35,43 +36,49 @@ def text_units(documents: DataFrame, sentences: bool = False) -> DataFrame:
             if len(raw) > len(up):
                 up, down = powers(len(raw))
             bounds = np.cumsum([0, *map(len, held)])
-            starts, ends, numbers = numbered_words(raw, bounds, up, down, ignored)
+            starts, _, numbers = numbered_words(raw, bounds, up, down, ignored)
             if not len(starts):
                 continue
             text = np.searchsorted(bounds, starts, "right") - 1
             lines = np.searchsorted(np.flatnonzero(raw == 0x0A), starts)
-            first = np.ones(len(starts), dtype=bool)
-            first[1:] = (text[1:] != text[:-1]) | (lines[1:] != lines[:-1])
-            if sentences:
-                first[1:] |= closing[raw[ends[:-1] - 1]]
-            at = np.flatnonzero(first)
-            count = np.diff(np.append(at, len(starts)))
-            if len(starts) > len(up):
-                up, down = powers(len(starts))
-            digest = mix(np.add.reduceat(numbers * up[: len(starts)], at) * down[at] + count.astype(np.uint64))
+            at = np.flatnonzero(np.append(True, (text[1:] != text[:-1]) | (lines[1:] != lines[:-1])))
             owner = text[at]
-            opens = np.concatenate(([True], owner[1:] != owner[:-1]))
+            opens = np.append(True, owner[1:] != owner[:-1])
             begin = np.where(opens, bounds[owner], starts[at])
-            stop = np.where(np.append(opens[1:], True), bounds[owner + 1], np.append(begin[1:], 0))
-            points = np.concatenate(([0], np.cumsum((raw & 0xC0) != 0x80)))
-            offset = points[bounds[owner]]
-            number = np.arange(len(at)) - np.flatnonzero(opens)[np.cumsum(opens) - 1]
-            row = pa.array(rows[owner])
+            end = np.where(np.append(opens[1:], True), bounds[owner + 1], np.append(begin[1:], 0))
+
+            words = np.append(at, len(starts))
+            ahead = np.searchsorted(words, words[:-1] + least_words) - 1
+            back = np.searchsorted(words, words[1:] - least_words, "right") - 1
+            line = np.arange(len(at))
+            first, last = np.concatenate((line, back)), np.concatenate((ahead, line))
+            inside = (first >= 0) & (last < len(at))
+            first, last = first[inside], last[inside]
+            first, last = np.unique(np.stack((first, last))[:, owner[first] == owner[last]], axis=1)
+
+            sums = np.append(np.uint64(0), np.cumsum(numbers * up[: len(starts)]))
+            count = words[last + 1] - words[first]
+            digest = mix((sums[words[last + 1]] - sums[words[first]]) * down[words[first]] + count.astype(np.uint64))
+            points = np.append(0, np.cumsum((raw & 0xC0) != 0x80))
+            offset = points[bounds[owner[first]]]
+            word = words[first] - np.searchsorted(text, owner[first])
+            row = pa.array(rows[owner[first]])
+            places = (word, word + count, points[begin[first]] - offset, points[end[last]] - offset)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id").take(row),
                     batch.column("text_key").take(row),
-                    *(pa.array(x.astype(np.int32)) for x in (number, points[begin] - offset, points[stop] - offset, count)),
+                    *(pa.array(x.astype(np.int32)) for x in places),
                     pa.array(digest.view(np.int64)),
                 ],
-                names=["doc_id", "text_key", "unit", "start", "stop", "n_words", "digest"],
+                names=["doc_id", "text_key", "word", "next_word", "start", "stop", "digest"],
             )
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     return map_rows(
         documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text"),
         convert,
-        f"doc_id {kind}, text_key long, unit int, start int, stop int, n_words int, digest long",
+        f"doc_id {kind}, text_key long, word int, next_word int, start int, stop int, digest long",
     )
 
 

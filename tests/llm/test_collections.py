@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 import pytest
 
 from ledgerspark.llm import line_dedup, mixing, passage_dedup
-from ledgerspark.llm.text_units import text_units
+from ledgerspark.llm.text_units import line_blocks
 
 SCHEMA = "doc_id long, text string, source string, n_chars long, unit string"
 
@@ -21,14 +22,13 @@ def _documents(spark, texts, source=lambda i: f"s{i % 4}" if i % 5 else None):
     return spark.createDataFrame(rows, SCHEMA)
 
 
-def test_units_tile_the_text(spark):
+def test_single_lines_tile_the_text(spark):
     texts = ["One two. Three!\n\n é four\n", None, "", " \n ", "x", "😀 a. b\nc " * 5000]
-    for sentences in (False, True):
-        units = text_units(_documents(spark, texts), sentences).orderBy("doc_id", "unit").collect()
-        for i in (0, 4, 5):
-            assert "".join(texts[i][u.start : u.stop] for u in units if u.doc_id == i) == texts[i]
-        assert {u.doc_id for u in units} == {0, 4, 5}
-    assert [u.n_words for u in units if u.doc_id == 0] == [2, 1, 2]
+    blocks = line_blocks(_documents(spark, texts), 1).orderBy("doc_id", "word").collect()
+    for i in (0, 4, 5):
+        assert "".join(texts[i][b.start : b.stop] for b in blocks if b.doc_id == i) == texts[i]
+    assert {b.doc_id for b in blocks} == {0, 4, 5}
+    assert [(b.word, b.next_word) for b in blocks if b.doc_id == 0] == [(0, 3), (3, 5)]
 
 
 PASSAGE = f"{_words('p', 30)}. {_words('q', 30)}."
@@ -94,8 +94,56 @@ def test_lines_that_occur_twice_go_from_copies(spark):
     a, b, c, d = (_words(x, 12) for x in "abcd")
     texts = [f"{a}\n{b}\n{a}\n{b}", f"{c}\n{a}\n{d}\n{c}", f"{a}\n{b}\n{a}\n{b}", f"{a}\n{d}\n{c}\nnew", f"{b}\n{b}\n{b}\n{b}"]
     found = {r.doc_id: r.text for r in line_dedup.remove_shared_lines(_documents(spark, texts)).collect()}
-    # The last text has its line twice more than any earlier one.
-    assert [found[i] for i in range(5)] == [*texts[:2], "", "new", f"{b}\n{b}"]
+    # No earlier text has the last one's line twice in a row, and a single one is too short.
+    assert [found[i] for i in range(5)] == [*texts[:2], "", "new", texts[4]]
+
+
+def test_short_lines_of_different_documents_are_no_block(spark):
+    lines = [_words(x, 7) for x in "abc"]
+    texts = [f"{line}\n{_words(f'own{i}x', 30)}" for i, line in enumerate(lines)] + ["\n".join(lines)]
+    found = line_dedup.remove_shared_lines(_documents(spark, texts)).collect()
+    assert {r.doc_id: r.text for r in found} == dict(enumerate(texts))
+
+
+def _stands_in(lines, text):
+    return any(text[i : i + len(lines)] == lines for i in range(len(text) - len(lines) + 1))
+
+
+def test_shared_blocks_equal_those_of_all_pairs(spark):
+    """Documents of lines in a common order, so that every shared block can be aligned."""
+    draw = random.Random(5)
+    pool = [_words(f"line{i}x", draw.randint(1, 14)) for i in range(60)]
+    texts = []
+    for n in range(60):
+        lines, at = [], draw.randrange(30)
+        while at < len(pool):
+            length = draw.randint(1, 6)
+            lines += pool[at : at + length] + [f"own{n}"] * draw.randint(0, 1)
+            at += length + draw.randint(0, 25)
+        texts.append(lines)
+    rows = line_dedup.remove_shared_lines(_documents(spark, ["\n".join(x) for x in texts])).collect()
+    for r in rows:
+        lines, gone = texts[r.doc_id], set()
+        for i in range(len(lines)):
+            for j in range(i + 1, len(lines) + 1):
+                long = sum(len(x.split()) for x in lines[i:j]) >= line_dedup.LEAST_WORDS
+                if long and any(_stands_in(lines[i:j], x) for x in texts[: r.doc_id]):
+                    gone |= set(range(i, j))
+        assert [x for x in r.text.split("\n") if x] == [x for i, x in enumerate(lines) if i not in gone]
+        for x in r.removed or []:
+            block = "\n".join(lines)[x.start : x.stop].strip("\n").split("\n")
+            assert x.first_doc_id < r.doc_id and _stands_in(block, texts[x.first_doc_id])
+    assert sum(r.n_removed_words > 0 for r in rows) > 20
+
+
+def test_odd_rows_of_shared_lines(spark):
+    """Null ids rank last, repeated rows are treated alike, and a very long text is compared as a whole."""
+    long = "\n".join(f"line {i} of a very long text" for i in range(30_000))
+    rows = [(None, long), (7, long), (7, long), (9, f"{long}\nnew"), (None, None), (8, None)]
+    found = line_dedup.remove_shared_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, -1 if r.text is None else len(r.text)) for r in found) == [
+        (0, -1), (0, 0), (7, len(long)), (7, len(long)), (8, -1), (9, 3)
+    ]
 
 
 def _taken(rows):
