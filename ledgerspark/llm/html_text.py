@@ -1,9 +1,10 @@
 """Main text of web pages: flat text blocks, classified by a small decision tree.
 
 A page becomes a list of text blocks. Each is described by its number of words, the share of words in
-links, the same two figures of the blocks before and after it, and whether the nearest telling
-element around it marks article text or page furniture. A decision tree learned from a small
-labelled table of such blocks then tells article text from the rest.
+links, the same two figures of the blocks before and after it, and a hint from the elements around it:
+whether their kind or name suggests article text or page furniture. A decision tree learned from a small
+labelled table of such blocks then tells article text from the rest. Names that only describe the page
+give no hint, nor do those of elements that hold most of its text.
 """
 
 from __future__ import annotations
@@ -17,31 +18,46 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerspark.llm.common import map_rows
 
-FEATURES = ("words", "links", "words_before", "links_before", "words_after", "links_after", "zone")
+FEATURES = ("words", "links", "words_before", "links_before", "words_after", "links_after", "hint")
 
-#: Labelled blocks: the features in order (zone: 1 article, -1 page furniture, 0 untold), then 1 for article text.
+#: Labelled blocks: the features in order (hint: 1 article, -1 page furniture, 0 none), then 1 for article text.
 LABELLED_BLOCKS = """
 1 1.0 0 0.0 1 1.0 -1 0
 1 1.0 1 1.0 9 0.0 -1 0
 12 0.0 1 1.0 8 0.0 -1 0
 10 0.0 1 1.0 90 0.0 -1 0
+5 0.0 1 1.0 60 0.0 -1 0
 6 0.0 1 1.0 40 0.0 -1 0
 15 0.0 0 0.0 30 0.0 -1 0
 40 0.0 9 0.0 60 0.0 -1 0
+40 0.0 0 0.0 0 0.0 -1 0
+60 0.0 70 0.0 50 0.0 -1 0
 120 0.0 60 0.0 14 0.0 -1 0
 14 0.1 90 0.0 0 0.0 -1 0
 25 0.0 70 0.0 30 0.0 -1 0
+7 0.0 50 0.0 80 0.0 -1 0
+30 0.0 3 1.0 40 0.0 -1 0
+80 0.0 2 1.0 3 1.0 -1 0
 3 0.0 5 0.0 4 0.0 -1 0
 6 0.0 9 0.0 80 0.0 1 1
 1 0.0 60 0.0 1 0.0 1 1
 1 0.0 1 0.0 45 0.0 1 1
 2 0.0 12 0.0 14 0.1 1 1
+2 0.0 2 1.0 4 0.0 1 1
+4 0.0 3 1.0 2 1.0 1 1
+5 0.0 0 0.0 0 0.0 1 1
+9 0.0 0 0.0 3 1.0 1 1
+8 0.1 40 0.0 9 0.9 1 1
 75 0.0 10 0.0 90 0.0 1 1
 200 0.0 75 0.0 8 0.0 1 1
 30 0.2 40 0.0 50 0.1 1 1
 12 0.5 60 0.0 40 0.0 1 1
-9 0.9 60 0.0 30 0.0 1 1
-3 1.0 40 0.0 50 0.0 1 1
+40 0.6 50 0.0 30 0.0 1 1
+9 0.9 60 0.0 30 0.0 1 0
+3 1.0 40 0.0 50 0.0 1 0
+8 1.0 70 0.0 0 0.0 1 0
+7 1.0 8 1.0 6 1.0 1 0
+30 0.9 60 0.0 60 0.0 1 0
 1 1.0 0 0.0 1 1.0 0 0
 2 1.0 1 1.0 2 1.0 0 0
 3 1.0 2 1.0 9 0.0 0 0
@@ -94,69 +110,82 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 #: Elements that have no end tag often enough; they don't hold other blocks.
 _LEAVES = frozenset("p li dt dd tr td th option h1 h2 h3 h4 h5 h6 thead tbody tfoot".split())
 _FURNITURE = frozenset("nav header footer aside form menu dialog button fieldset head".split())
+#: Names of page furniture that never wraps an article.
+_APART_NAMES = re.compile(
+    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|comments?|replies|respond|disqus|cookies?|consent|gdpr"
+    r"|newsletter|subscribe|subscription|signup|login|related|recommended|teasers?)(?=$|[\s_-])",
+    re.IGNORECASE,
+)
 _FURNITURE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|sponsor(?:ed)?|promo|sidebar|side|nav|navbar|navigation|menu|breadcrumbs?"
-    r"|header|masthead|footer|comments?|replies|respond|disqus|cookies?|consent|gdpr|notice|notification|alert|popup|modal|overlay"
-    r"|share|sharing|social|related|recommended|newsletter|subscribe|subscription|signup|login|search|widget|pagination|pager"
-    r"|copyright|legal|disclaimer)(?=$|[\s_-])",
+    r"(?:^|[\s_-])(?:banner|sidebar|side|nav|navbar|navigation|menu|breadcrumbs?|header|masthead|footer|notice|notification"
+    r"|alert|popup|modal|overlay|share|sharing|social|search|widget|pagination|pager|copyright|legal|disclaimer)(?=$|[\s_-])",
     re.IGNORECASE,
 )
-_ARTICLE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:article|story|post|entry|main|body|content)(?=$|[\s_-])", re.IGNORECASE
+_ARTICLE_NAMES = re.compile(r"(?:^|[\s_-])(?:article|story|post|entry|main|body|content)(?=$|[\s_-])", re.IGNORECASE)
+#: Names that tell what a page has or is about, not what the element is; and the heading of an article.
+_OTHER_NAMES = re.compile(
+    r"(?<!\S)(?:(?:has|with|no|without|category|tag|topic)[_-]\S+|\S+[_-](?:open|closed|enabled|disabled)"
+    r"|(?:article|story|post|entry|content)[_-]+header)(?!\S)",
+    re.IGNORECASE,
 )
+_SITE_NAMES = re.compile(r"(?:^|[\s_-])(?:site|masthead|global|top|nav|navbar)(?=$|[\s_-])", re.IGNORECASE)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
+Element = tuple[int, str, str]
+
 
 def _names(attributes: str) -> str:
     return " ".join("".join(x) for x in _NAMES.findall(attributes)) if "=" in attributes else ""
 
 
-def _zone(tag: str, attributes: str, around: int) -> int:
+def _hint(tag: str, attributes: str, around: int) -> int:
     """What an element says about its text: 1 article, -1 page furniture; else what stands around it."""
     names = _names(attributes)
-    if tag == "header" and around == 1 and not names:
-        return 1  # an article's own heading
-    if tag in _FURNITURE or names and tag not in ("html", "body") and _FURNITURE_NAMES.search(names):
+    if tag == "header" and (around == 1 or _OTHER_NAMES.search(names)) and not _SITE_NAMES.search(names):
+        return max(around, 0)  # an article's own heading
+    if tag in _FURNITURE:
         return -1
+    if names and tag not in ("html", "body"):
+        own = _OTHER_NAMES.sub(" ", names)
+        if _APART_NAMES.search(own) or tag not in ("article", "main") and _FURNITURE_NAMES.search(own):
+            return -1
     if around != -1 and (tag in ("article", "main") or names and _ARTICLE_NAMES.search(names)):
         return 1
     return around
 
 
-def _zones(elements: list[tuple[int, str, str]], wrappers: frozenset[int] = frozenset()) -> list[int]:
-    """The zone of every element, given as parent, tag and attributes; wrappers are never furniture."""
-    zones = [0]
+def _hints(elements: list[Element], wrappers: frozenset[int] = frozenset()) -> list[int]:
+    """The hint of every element, given as parent, tag and attributes; wrappers are never furniture."""
+    hints = [0]
     for i, (parent, tag, attributes) in enumerate(elements[1:], 1):
-        zones.append(max(0, zones[parent]) if i in wrappers else _zone(tag, attributes, zones[parent]))
-    return zones
+        hints.append(max(0, hints[parent]) if i in wrappers else _hint(tag, attributes, hints[parent]))
+    return hints
 
 
-def _wrappers(elements: list[tuple[int, str, str]], zones: list[int], blocks: list[tuple[str, int, float, int]]) -> frozenset[int]:
-    """The elements around the page's own article, if one of them looks like furniture ('with-header').
+def _wrappers(elements: list[Element], hints: list[int], blocks: list[tuple[str, int, float, int]]) -> frozenset[int]:
+    """Elements that look like furniture by name, or are forms, but hold the page's own text.
 
-    That article is the longest main element, or else the longest article element. Inside furniture, an
-    article element counts only if it has more words than all text outside; others are teasers or comments.
+    They hold over half of the words outside links. Where the page has an article or main element that
+    doesn't look like furniture, there are none.
     """
-    own = [i for i, (_, tag, names) in enumerate(elements) if tag in ("article", "main") and not _FURNITURE_NAMES.search(_names(names))]
-    if all(zones[i] != -1 for i in own):
+    if any(tag in ("article", "main") and hint != -1 for (_, tag, _), hint in zip(elements, hints)):
         return frozenset()
-    words = [0] * len(elements)
-    for _, n, _, i in blocks:
-        words[i] += n
-    outside = sum(n for n, zone in zip(words, zones) if zone != -1)
+    words = [0.0] * len(elements)
+    for _, n, links, i in blocks:
+        words[i] += n * (1 - links)
+    total = sum(words)
     for i in range(len(elements) - 1, 0, -1):
         words[elements[i][0]] += words[i]
-    at = max(own, key=lambda i: (elements[i][1] == "main", words[i]))
-    if zones[at] != -1 or elements[at][1] != "main" and words[at] <= outside:
-        return frozenset()
-    around = set()
-    while at := elements[at][0]:
-        around.add(at)
-    return frozenset(around)
+    found: set[int] = set()
+    for i, (parent, tag, attributes) in enumerate(elements[1:], 1):
+        apart = tag in _FURNITURE and tag != "form" or _APART_NAMES.search(_OTHER_NAMES.sub(" ", _names(attributes)))
+        if hints[i] == -1 and 2 * words[i] > total and not apart and (hints[parent] != -1 or parent in found):
+            found.add(i)
+    return frozenset(found)
 
 
 def text_blocks(page: str | None) -> list[tuple[str, int, float, int]]:
-    """The page's text blocks in order: text, number of words, share of words in links, and zone."""
+    """The page's text blocks in order: text, number of words, share of words in links, and hint."""
     blocks: list[tuple[str, int, float, int]] = []
     elements = [(0, "", "")]
     opened = [0]
@@ -185,7 +214,7 @@ def text_blocks(page: str | None) -> list[tuple[str, int, float, int]]:
         tag, ends = tag.lower(), found[2] == "/"
         if tag in _INLINE:
             if tag == "a":
-                in_link = not ends
+                in_link = not ends and elements[opened[-1]][1] != "h1"  # a headline may link to its own page
             elif tag == "br":
                 parts.append(" ")
             if tag in ("a", "br", "img") or "=" not in found[4]:
@@ -205,10 +234,10 @@ def text_blocks(page: str | None) -> list[tuple[str, int, float, int]]:
             elements.append((opened[-1], tag, found[4]))
             opened.append(len(elements) - 1)
     close()
-    zones = _zones(elements)
-    if wrappers := _wrappers(elements, zones, blocks):
-        zones = _zones(elements, wrappers)
-    return [(text, words, links, zones[i]) for text, words, links, i in blocks]
+    hints = _hints(elements)
+    if -1 in hints and (wrappers := _wrappers(elements, hints, blocks)):
+        hints = _hints(elements, wrappers)
+    return [(text, words, links, hints[i]) for text, words, links, i in blocks]
 
 
 def learn_tree(rows: list[tuple[float, ...]]):
@@ -251,8 +280,8 @@ def main_text(page: str | None, tree) -> str:
     figures = [(0, 0.0), *((words, links) for _, words, links, _ in blocks), (0, 0.0)]
     return "\n".join(
         text
-        for i, (text, _, _, zone) in enumerate(blocks)
-        if _decide(tree, (*figures[i + 1], *figures[i], *figures[i + 2], zone))
+        for i, (text, _, _, hint) in enumerate(blocks)
+        if _decide(tree, (*figures[i + 1], *figures[i], *figures[i + 2], hint))
     )
 
 

@@ -129,6 +129,31 @@ def test_main_text_of_a_page(spark, page, text):
     assert [(r.text, r.n_chars) for r in html_text.extract_texts(pages).collect()] == [(text, len(text))] * 2
 
 
+ARTICLE = "long text of an article " * 8
+
+
+@pytest.mark.parametrize(
+    ("body", "text"),
+    [
+        ("<div class='wrap with-sidebar'><h1>Head</h1><p>{0}<p>{0}</div>", "Head\n{0}\n{0}"),
+        ("<div class='layout sidebar-left'><div class='widget'><p>{0}<p>{0}</div></div><footer>Nobody</footer>", "{0}\n{0}"),
+        ("<div class='post category-social'>{0}</div>", "{0}"),
+        ("<article class='social-policy'>{0}</article>", "{0}"),
+        ("<article><header class='entry-header'><h1>Headline</h1></header>{0}</article>", "Headline\n{0}"),
+        ("<div class='post-header'><h1><a href=/>Headline</a></h1></div><div class=post>{0}</div>", "Headline\n{0}"),
+        ("<article><p>{0}<p><a href=/x>Read another story of ours</a><p>See <a href=/y>this</a> one.</article>", "{0}\nSee this one."),
+        ("<aside>Subscribe to our newsletter today</aside><article>{0}</article>", "{0}"),
+        ("<form id=page><div>{0}</div></form>", "{0}"),
+        ("<div>{0}</div><div id=comments><p>{0}{0}{0}</div>", "{0}"),
+        ("<article>{0}</article><div class='widget'><p>{0}{0}{0}</div>", "{0}"),
+    ],
+)
+def test_names_of_elements_are_only_hints(body, text):
+    rows = [tuple(map(float, line.split())) for line in html_text.LABELLED_BLOCKS.strip().splitlines()]
+    page = f"<body><nav><a href=/>Home</a></nav>{body.format(ARTICLE)}</body>"
+    assert html_text.main_text(page, html_text.learn_tree(rows)) == text.format(ARTICLE.strip())
+
+
 def test_quality_model_on_held_out_documents(spark, small):
     docs, labels = (spark.read.parquet(f"{small}/{t}.parquet") for t in ("documents", "labels"))
     labels = labels.where("quality is not null")
