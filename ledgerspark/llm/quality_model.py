@@ -2,7 +2,8 @@
 
 A logistic regression on the shares of characters and words gives each document's own evidence. Hosts and
 their sections then get expected quality rates by hierarchical empirical Bayes: a section is shrunk
-towards its host and a host towards the whole collection, the more so the fewer documents it has.
+towards its host and a host towards the whole collection, the more so the fewer documents it has and the
+less such sites differ beyond chance.
 The two are combined as log-odds.
 """
 
@@ -16,11 +17,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.common import broadcast_if_small, map_rows, stored
+from ledgerspark.llm.shrinkage import prior_documents
 
 #: At most so many labelled documents are learned from: those whose hashed ids are smallest.
 LABELLED_DOCUMENTS = 10_000
-#: A site counts as this many documents of the level above it, besides its own.
-PRIOR_DOCUMENTS = 20.0
 _RIDGE = 1e-6
 _STEPS = 12
 
@@ -55,9 +55,10 @@ def labelled_sample(documents: DataFrame, labels: DataFrame) -> tuple[np.ndarray
         shares = [text_features(x).astype(np.float32).tobytes() for x in batch.column("text").to_pylist()]
         yield pa.RecordBatch.from_arrays([pa.array(shares), batch.column("quality")], names=["shares", "quality"])
 
-    texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])
+    texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    texts = texts.groupBy("doc_id", "quality").agg(F.min("text").alias("text"))
     kind = labels.schema["quality"].dataType.simpleString()
-    rows = map_rows(texts, convert, f"shares binary, quality {kind}").collect()
+    rows = sorted(map_rows(texts, convert, f"shares binary, quality {kind}").collect())  # sums depend on the order
     features = [np.frombuffer(r.shares, np.float32).astype(float) for r in rows]
     return np.array(features), np.array([r.quality for r in rows], float)
 
@@ -96,18 +97,23 @@ def score_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     )
     rows = stored(rows, "text_scores")
 
-    sections = stored(
-        rows.groupBy("source", "lang").agg(F.count("*").alias("n"), F.sum("text_score").alias("good")), "section_scores"
+    sections = rows.groupBy("source", "lang").agg(
+        F.count("*").alias("n"),
+        F.sum("text_score").alias("total"),
+        F.sum(F.col("text_score") * F.col("text_score")).alias("squares"),
     )
-    good, n = sections.agg(F.sum("good"), F.sum("n")).first()
-    overall = min(max(good / n, 1e-6), 1 - 1e-6) if n else 0.5
-    prior = F.lit(PRIOR_DOCUMENTS)
-    hosts = sections.groupBy(F.col("source").alias("host")).agg(
-        ((F.sum("good") + prior * overall) / (F.sum("n") + prior)).alias("host_rate")
+    sections = stored(sections, "section_scores")
+    total, n = sections.agg(F.sum("total"), F.sum("n")).first()
+    overall = min(max(total / n, 1e-6), 1 - 1e-6) if n else 0.5
+    hosts = sections.groupBy("source").agg(*(F.sum(c).alias(c) for c in ("n", "total", "squares")))
+    among_hosts, among_sections = prior_documents(hosts), prior_documents(sections, "source")
+    hosts = hosts.select(
+        F.col("source").alias("host"),
+        ((F.col("total") + among_hosts * overall) / (F.col("n") + among_hosts)).alias("host_rate"),
     )
     rates = (
         sections.join(hosts, F.col("source").eqNullSafe(F.col("host")))
-        .withColumn("section_rate", (F.col("good") + prior * F.col("host_rate")) / (F.col("n") + prior))
+        .withColumn("section_rate", (F.col("total") + among_sections * F.col("host_rate")) / (F.col("n") + among_sections))
         .select("host", F.col("lang").alias("section"), "host_rate", "section_rate")
     )
     rates = broadcast_if_small(stored(rates, "site_rates"))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.common import broadcast_if_small, stored
+from ledgerspark.llm.shrinkage import prior_documents
 
 LEAST_WORDS = 20
 MOST_REPEATED_PERCENT = 30
@@ -92,11 +93,10 @@ def _judged(rows: DataFrame) -> DataFrame:
         ),
         "host_failures",
     )
-    rate = F.col("failures") / F.col("n")
-    mean, spread = hosts.agg(F.avg(rate), F.var_pop(rate)).first()
-    mean = mean or 0.0
-    # A beta distribution with the hosts' mean and variance; equal hosts count as one large sample.
-    weight = max(0.0, mean * (1 - mean) / spread - 1) if spread else 1e6
+    # A beta prior with the mean of all documents, as strong as hosts are alike.
+    failures, n = hosts.agg(F.sum("failures"), F.sum("n")).first()
+    weight = prior_documents(hosts.select("n", F.col("failures").alias("total"), F.col("failures").alias("squares")))
+    mean = failures / n if n else 0.0
     expected = (F.col("failures") + weight * mean) / (F.col("n") + weight)
     hosts = broadcast_if_small(hosts.select(F.col("source").alias("host"), expected.alias("host_failure_rate")))
     return (
@@ -112,7 +112,8 @@ def judge_documents(documents: DataFrame) -> DataFrame:
     A document fails the base rules with under ``LEAST_WORDS`` words or when over
     ``MOST_REPEATED_PERCENT`` of its words lie in repeated windows of ``WINDOW_WORDS`` words. Further
     rules find many symbols, capitals or repeated lines. The share of failing documents of each
-    ``source`` is shrunk towards all sources' mean with a beta prior fitted to them. A document that
+    ``source`` is shrunk towards that of all documents, with a beta prior whose strength follows from how much
+    sources differ beyond chance. A document that
     only fails a further rule is an exception on a trusted host and stays; elsewhere it goes.
     Documents that fail no rule always stay.
 

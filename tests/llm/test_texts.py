@@ -8,10 +8,12 @@ import os
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 import tiktoken
 
 from ledgerspark.llm import byte_bpe, html_text, licenses, quality_model, quality_rules
+from ledgerspark.llm.shrinkage import NO_DIFFERENCE, prior_documents
 
 ODD_TEXTS = [None, "", " \n\t ", "a", "Ünï   cödé 😀\x00 don't  \n\n 12345", "word " * 30_000, "x" * 20_000, "<unk> ▁ <s>"]
 SCHEMA = "doc_id long, text string, source string, lang string, n_words string"
@@ -93,6 +95,26 @@ def test_doubtful_documents_stay_only_on_trusted_hosts(spark):
     assert {r.doc_id for r in kept.collect()} == {r[0] for r in rows if r[2] == "trusted" or r[1] == good}
 
 
+def test_hosts_of_one_document_have_the_rate_of_all(spark):
+    good = " ".join(f"word{i}" for i in range(40))
+    rows = [(i, good if i % 10 else "short", f"host{i}") for i in range(300)]
+    found = quality_rules.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert len(found) == 300 and all(r.host_failure_rate == pytest.approx(0.1, abs=1e-3) for r in found)
+
+
+def test_prior_is_as_strong_as_groups_are_alike(spark):
+    """Rates drawn from a known beta distribution give its strength back."""
+    draw = np.random.default_rng(3)
+    sizes = draw.integers(1, 60, 6000)
+    rates = draw.beta(3, 9, len(sizes))
+    rows = [(int(n), float(k), float(k)) for n, k in zip(sizes, draw.binomial(sizes, rates))]
+    groups = spark.createDataFrame(rows, "n long, total double, squares double")
+    assert prior_documents(groups) == pytest.approx(12, rel=0.1)
+    halves = groups.selectExpr("*", "n % 2 as half")
+    assert prior_documents(halves, "half") == pytest.approx(12, rel=0.1)
+    assert prior_documents(groups.where("n = 1")) == prior_documents(groups.limit(0)) == NO_DIFFERENCE
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
