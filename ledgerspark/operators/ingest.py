@@ -136,7 +136,7 @@ def normalize_dates(bound: DataFrame) -> DataFrame:
     return with_statement_date(rows, "date_text", "date")
 
 
-def normalized_currency(text: Column, default_currency: str = "RUB") -> Column:
+def normalized_currency(text: Column, default_currency: str | None = "RUB") -> Column:
     """Three letters A-Z after upper-casing and removing everything else; else the default."""
     letters = F.regexp_replace(F.upper(F.coalesce(text, F.lit(""))), "[^A-Z]", "")
     return F.when(F.length(letters) == 3, letters).otherwise(F.lit(default_currency))
@@ -283,6 +283,46 @@ def differences_from_ledger(imported: DataFrame, ledger: DataFrame) -> DataFrame
     )
 
 
+AMOUNT_MODES = ("auto", "major", "minor")
+
+
+def compare_import_settings(bound: DataFrame, units: DataFrame, bases: DataFrame) -> DataFrame:
+    """What every file amounts to under each amount mode, with the user's base currency where the file names none.
+
+    ``units`` holds the mode inferred per file and ``bases`` each user's ``base_currency``. A row is parsed once for
+    all modes, and users are looked up for a file's currencies, not for its rows.
+    """
+    rows = with_amount_parts(bound.where("has_date and has_amount"), "amount_text", "_ap")
+    rows = with_statement_date(rows, "date_text", "_date").select(
+        "path", "user_id", "_date",
+        normalized_currency(F.col("currency_text"), None).alias("currency"),
+        *[parsed_amount_minor(F.col("_ap"), F.lit(mode)).alias(mode) for mode in ("major", "minor")],
+    )
+    imported = rows.where("_date is not null or major is not null or minor is not null")
+    totals = [F.count(F.lit(1)).alias("row_count")]
+    for mode in ("major", "minor"):
+        totals += [
+            F.sum(F.greatest(-F.col(mode), F.lit(0))).alias(f"{mode}_expense"),
+            F.sum(F.greatest(F.col(mode), F.lit(0))).alias(f"{mode}_income"),
+        ]
+    per_currency = imported.groupBy("path", "user_id", "currency").agg(*totals)
+    per_currency = per_currency.join(bases, "user_id", "left").join(units.select("path", "mode"), "path")
+    settings = F.explode(F.array(*[
+        F.struct(F.lit(m).alias("requested"), (F.col("mode") if m == "auto" else F.lit(m)).alias("used")) for m in AMOUNT_MODES
+    ]))
+
+    def total(kind: str) -> Column:
+        chosen = F.when(F.col("s.used") == "major", F.col(f"major_{kind}")).otherwise(F.col(f"minor_{kind}"))
+        return F.coalesce(F.sum(chosen), F.lit(0)).cast("bigint").alias(f"{kind}_minor")
+
+    return per_currency.withColumn("s", settings).groupBy(
+        "path", "user_id",
+        F.col("s.requested").alias("requested_mode"),
+        F.coalesce("currency", "base_currency", F.lit("RUB")).alias("currency"),
+        F.col("s.used").alias("interpreted_mode"),
+    ).agg(F.sum("row_count").alias("row_count"), total("expense"), total("income"))
+
+
 def stored_counts(report: DataFrame, consent: DataFrame) -> DataFrame:
     """Per user with uploads: files, rejected files, imported rows, and the rows that consent lets be stored."""
     per_user = report.groupBy("user_id").agg(

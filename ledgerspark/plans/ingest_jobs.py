@@ -6,6 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerspark.operators import fx
 from ledgerspark.operators import ingest as ig
 from ledgerspark.operators import privacy as pv
 from ledgerspark.operators.ledger import conform_ledger
@@ -94,16 +95,22 @@ def import_statements(spark: SparkSession, folder: str) -> DataFrame:
     return import_files(spark, files, new_run_dir(spark, "import"))
 
 
-def import_files(spark: SparkSession, files: DataFrame, out: str) -> DataFrame:
-    """Import a table of statement files into ``out`` (ledger, report, quarantine) and return the ledger."""
+def import_files(
+    spark: SparkSession, files: DataFrame, out: str, amount_mode: str = "auto", default_currency: str = "RUB"
+) -> DataFrame:
+    """Import a table of statement files into ``out`` (ledger, report, quarantine) and return the ledger.
+
+    ``amount_mode`` says whether plain integers are 'major' or 'minor' units, or 'auto' to infer it per file;
+    ``default_currency`` stands in for missing and invalid currency cells.
+    """
     ensure_utc(spark)
     st.decode_statement_files(files).write.mode("overwrite").parquet(f"{out}/decoded")
     decoded = spark.read.parquet(f"{out}/decoded")
     bound = ig.bind_cells(_rows(decoded))
-    units = ig.infer_amount_unit(bound)
+    units = ig.infer_amount_unit(bound, amount_mode)
     units.write.mode("overwrite").parquet(f"{out}/units")
     units = spark.read.parquet(f"{out}/units")
-    ig.typed_rows(bound, units).write.mode("overwrite").parquet(f"{out}/typed")
+    ig.typed_rows(bound, units, default_currency).write.mode("overwrite").parquet(f"{out}/typed")
     typed = spark.read.parquet(f"{out}/typed")
     report = ig.import_report(decoded.where(F.col("row_no") == 0), files, typed, units)
     report.write.mode("overwrite").parquet(f"{out}/report")
@@ -114,6 +121,15 @@ def import_files(spark: SparkSession, files: DataFrame, out: str) -> DataFrame:
     return spark.read.parquet(f"{out}/ledger")
 
 
+def compare_import_settings(spark: SparkSession, folder: str) -> DataFrame:
+    """What every uploaded statement amounts to under each amount mode, in the user's default currency."""
+    out = new_run_dir(spark, "import_settings")
+    _rows(_decoded(spark, folder)).write.parquet(f"{out}/rows")
+    bound = ig.bind_cells(spark.read.parquet(f"{out}/rows"))
+    bases = fx.preferred_bases(read_table(spark, folder, "users"))
+    return ig.compare_import_settings(bound, ig.infer_amount_unit(bound), bases)
+
+
 def import_to_ledger_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Rows of the original statement files that the stored ledger lacks or holds with other values."""
     out = new_run_dir(spark, "reconciliation")
