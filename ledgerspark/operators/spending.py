@@ -66,6 +66,27 @@ def monthly_expenses(ledger: DataFrame, keys: list[str] = SCOPE, amount_column:
     )
 
 
+#: A forecast looks back at so many months with expenses.
+FORECAST_MONTHS = 24
+
+
+def forecast_expenses(monthly: DataFrame, keys: list[str] = SCOPE) -> DataFrame:
+    """Each scope's expected expense for the month after its latest, and for every month it had before.
+
+    The forecast is the median of up to ``FORECAST_MONTHS`` earlier months of the scope (of an even number, the
+    lower of the two in the middle), which a single large purchase doesn't move. ``monthly`` comes from
+    ``monthly_expenses``. Every month forecasts the one that follows, so a single sorted pass is enough.
+    """
+    in_order = Window.partitionBy(*keys).orderBy("month")
+    known = F.sort_array(F.collect_list("expense_minor").over(in_order.rowsBetween(1 - FORECAST_MONTHS, 0)))
+    following = F.coalesce(F.lead("month").over(in_order), F.col("month") + F.expr("interval 1 month"))
+    rows = monthly.select(
+        *keys, following.alias("month"), known.alias("known"), F.lead("expense_minor").over(in_order).alias("actual_minor")
+    )
+    middle = F.get("known", F.floor((F.size("known") - 1) / 2).cast("int"))
+    return rows.select(*keys, "month", middle.alias("forecast_minor"), "actual_minor")
+
+
 def period_comparison(
     ledger: DataFrame, months: int = 3, keys: list[str] = SCOPE, amount_column: str = "amount"
 ) -> DataFrame:
@@ -214,6 +235,14 @@ SELECT user_id, currency, date_trunc('month', date) AS month, CAST(sum(-amount)
 FROM ledger WHERE amount < 0 AND date IS NOT NULL GROUP BY user_id, currency, date_trunc('month', date)
 """
 
+FORECAST_EXPENSES_SQL = f"""
+WITH monthly AS ({MONTHLY_EXPENSES_SQL})
+SELECT user_id, currency, coalesce(lead(month) OVER scope, month + INTERVAL 1 MONTH) AS month,
+       quantile_disc(expense_minor, 0.5) OVER (scope ROWS BETWEEN 23 PRECEDING AND CURRENT ROW) AS forecast_minor,
+       lead(expense_minor) OVER scope AS actual_minor
+FROM monthly WINDOW scope AS (PARTITION BY user_id, currency ORDER BY month)
+"""
+
 CASHFLOW_TOTALS_SQL = f"""
 WITH ledger AS ({CONFORMED_LEDGER_SQL})
 SELECT user_id, currency,

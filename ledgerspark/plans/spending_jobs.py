@@ -62,6 +62,11 @@ def monthly_expenses(spark: SparkSession, folder: str) -> DataFrame:
     return sp.monthly_expenses(conformed(spark, folder))
 
 
+def forecast_expenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Next month's expected spending per scope, with the same forecast for every earlier month."""
+    return sp.forecast_expenses(monthly_expenses(spark, folder))
+
+
 def period_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Last three calendar months against the three before, per scope."""
     return sp.period_comparison(conformed(spark, folder), months=3)
