@@ -135,7 +135,8 @@ def mix_documents(documents: DataFrame) -> DataFrame:
     pieces = placed.where("size > 0").withColumn("block", F.explode(F.sequence(first, last)))
 
     drawn = draw_blocks(targets).select(F.col("source").alias("s"), F.col("block").alias("b"), "words")
-    drawn = drawn.groupBy("s", "b", "words").agg(F.count("*").alias("times"))
+    # Slots grow with the documents, though Spark takes them for as few as the sources they are expanded from.
+    drawn = drawn.groupBy("s", "b", "words").agg(F.count("*").alias("times")).hint("merge")
     start = F.greatest(F.col("begin"), F.col("block") * BLOCK_WORDS)
     stop = F.least(F.col("begin") + F.col("size"), F.col("block") * BLOCK_WORDS + F.col("words"))
     part = F.struct((start - F.col("begin")).alias("start"), (stop - start).alias("words"), "times")

@@ -176,6 +176,13 @@ def test_mix_meets_its_targets(spark):
     assert count == sum(r.taken for r in rows)
 
 
+def test_slots_of_the_mix_are_shuffled(spark, capsys):
+    """They are as many as all texts have blocks, too many for every task to hold."""
+    mixing.mix_documents(_documents(spark, ["a b", "c"])).explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "LeftOuter" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+
+
 def test_mix_of_nothing(spark):
     assert mixing.mix_documents(_documents(spark, [])).count() == 0
     assert [r.taken for r in mixing.mix_documents(_documents(spark, [None, ""])).collect()] == [0, 0]
