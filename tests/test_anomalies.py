@@ -96,6 +96,21 @@ def test_country_switch_matches_brute_force(spark, odd):
     assert got == sorted(want)
 
 
+def test_large_scopes_are_judged_alike(spark, odd, monkeypatch):
+    ledger = lg.conform_ledger(read_table(spark, odd, "transactions"))
+    found = []
+    for limit in (0, 5, 10_000):
+        monkeypatch.setattr(an, "LARGE_SCOPE", limit)
+        found.append(sorted(map(str, an.detect_anomalies(ledger).collect())))
+    assert found[0] == found[1] == found[2]
+
+
+def test_rows_of_ordinary_scopes_are_shuffled_once(spark, capsys):
+    an.detect_anomalies(lg.conform_ledger(ledger_rows(spark, ROWS))).explain()
+    in_place = capsys.readouterr().out.split("LeftAnti")[0]
+    assert in_place.count("Window [") >= 2 and in_place.count("Exchange hashpartitioning") == 1
+
+
 def test_every_row_is_kept(spark, odd):
     ledger = lg.conform_ledger(read_table(spark, odd, "transactions"))
     assert an.detect_anomalies(ledger).count() == ledger.count()
