@@ -17,7 +17,7 @@ from ledgerspark.operators import reports as rp
 from ledgerspark.operators import spending as sp
 from ledgerspark.plans import report_jobs
 from ledgerspark.session import new_run_dir
-from ledgerspark.sources.file_sink import write_chunks
+from ledgerspark.sources.file_sink import read_files, write_chunks
 from ledgerspark.sources.tables import read_table
 from ledgerspark.streaming import jobs
 
@@ -73,6 +73,17 @@ def test_exported_files_hold_the_listed_rows(spark, odd):
     assert {k: sorted(v) for k, v in found.items()} == {k: sorted(v) for k, v in listed.items()}
 
 
+def test_exported_files_are_read_in_tasks(spark, small):
+    """A scope's files lie in one folder, and they are read again without a listing of them all."""
+    out = new_run_dir(spark, "test_export")
+    manifest = report_jobs.write_export(spark, small, out)
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{out}/files").select("path", "content")
+    want = {"/".join(r.path.split("/")[-2:]): bytes(r.content) for r in listed.collect()}
+    assert {r.file_name: bytes(r.content) for r in read_files(spark, f"{out}/files").collect()} == want
+    folders = {r.path.rpartition("/")[0] for r in listed.select("path").collect()}
+    assert len(folders) == manifest.select("user_id", "currency").distinct().count()
+
+
 def test_account_reports(spark, tmp_path):
     """Accounts have their own spending and budgets, in both views."""
     rows = [dict(amount=a, currency=c, account=k, category="food", date="2026-01-05", merchant="m")
