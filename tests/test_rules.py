@@ -215,3 +215,9 @@ def test_load_journal_keeps_objects_only(spark):
     files = spark.createDataFrame([("u1", content), ("u2", "{broken"), ("u3", '{"a": 1}')], "user_id string, content string")
     got = load_journal(files, "transaction_id string, verdict string, reasons array<string>")
     assert rows_of(got, "user_id", "position", "transaction_id", "verdict") == [("u1", 0, "tx-1", "fraud"), ("u1", 2, "tx-2", "ok")]
+
+
+def test_texts_without_a_rule_are_not_shuffled(spark, small, capsys):
+    ledger = lg.conform_ledger(read_table(spark, small, "transactions"))
+    ru.categorize(ledger, read_table(spark, small, "builtin_rules")).explain()
+    assert "isnotnull(coalesce(w_neg_0" in capsys.readouterr().out
