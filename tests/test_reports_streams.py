@@ -11,6 +11,7 @@ import pytest
 from helpers import ledger_rows, rows_of, ts
 from pyspark.sql import functions as F
 
+from ledgerspark.operators import anomalies as an
 from ledgerspark.operators import feedback as fb
 from ledgerspark.operators import ledger as lg
 from ledgerspark.operators import reports as rp
@@ -139,3 +140,16 @@ def test_feedback_stream_equals_batch_with_replays(spark, odd):
     _land(table.limit(20), src, 1)
     streamed = jobs.stream_feedback(spark, src, table.schema, out, ckpt)
     assert rows_of(streamed) == rows_of(fb.upsert_feedback(table))
+
+
+def test_anomaly_stream_stores_one_file_for_each_bucket_and_batch(spark, tmp_path):
+    rows = [
+        {"user_id": f"u{i % 3}", "amount": -100 * i, "date": f"2026-01-{i:02}", "merchant": f"m{i % 4}", "country": "RU" if i % 5 else "TR"}
+        for i in range(1, 25)
+    ]
+    table = ledger_rows(spark, rows)
+    table.repartition(6).write.parquet(f"{tmp_path}/in")
+    got = jobs.stream_detect_anomalies(spark, f"{tmp_path}/in", table.schema, f"{tmp_path}/out", f"{tmp_path}/progress", 3)
+    assert rows_of(got) == rows_of(an.detect_anomalies(lg.conform_ledger(table)))
+    for batch in (tmp_path / "out" / "rows").glob("batch_id=*"):
+        assert all(len(list(bucket.glob("*.parquet"))) == 1 for bucket in batch.glob("user_bucket=*"))
