@@ -221,3 +221,19 @@ def test_texts_without_a_rule_are_not_shuffled(spark, small, capsys):
     ledger = lg.conform_ledger(read_table(spark, small, "transactions"))
     ru.categorize(ledger, read_table(spark, small, "builtin_rules")).explain()
     assert "isnotnull(coalesce(w_neg_0" in capsys.readouterr().out
+
+
+def test_own_rules_meet_only_texts_of_users_who_have_rules(spark, capsys):
+    ledger = lg.conform_ledger(ledger_rows(spark, [
+        {"user_id": "u1", "amount": -1, "merchant": "Shop"}, {"user_id": "u2", "amount": -1, "merchant": "Shop"},
+        {"user_id": "u2", "amount": -1, "merchant": "Cafe"},
+    ]))
+    schema = "user_id string, position int, pattern string, category string, field string, match_type string, direction string"
+    own = spark.createDataFrame([("u1", 0, "shop", "own", "merchant", "contains", "any")], schema)
+    seed = spark.createDataFrame([("", 0, "shop", "seed", "merchant", "contains", "any")], schema).drop("user_id")
+    got = ru.categorize(ledger, seed, own)
+    assert rows_of(got, "user_id", "merchant", "category", "category_source") == [
+        ("u1", "Shop", "own", "user"), ("u2", "Cafe", "uncategorized", "none"), ("u2", "Shop", "seed", "builtin"),
+    ]
+    got.explain()
+    assert "LeftSemi" in capsys.readouterr().out
