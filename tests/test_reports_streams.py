@@ -132,6 +132,14 @@ def test_monthly_stream_equals_batch_across_restart(spark, odd):
     assert rows_of(streamed) == rows_of(batch)
 
 
+def test_monthly_stream_keeps_no_totals_between_batches(spark, tmp_path):
+    table = ledger_rows(spark, [dict(amount=-n, date=f"2026-0{1 + n % 2}-03") for n in range(1, 7)])
+    _land(table, f"{tmp_path}/in", 3)
+    got = jobs.stream_monthly_expenses(spark, f"{tmp_path}/in", table.schema, f"{tmp_path}/out", f"{tmp_path}/progress")
+    assert rows_of(got, "month_label", "expense_minor") == [("2026-01", 12), ("2026-02", 9)]
+    assert (tmp_path / "progress" / "commits").exists() and not (tmp_path / "progress" / "state").exists()
+
+
 def test_feedback_stream_equals_batch_with_replays(spark, odd):
     table = read_table(spark, odd, "feedback_events")
     run = tempfile.mkdtemp(prefix="stream-")
