@@ -113,6 +113,11 @@ def test_account_reports(spark, tmp_path):
     ]
 
 
+def test_report_snapshot_holds_only_what_reports_read(spark, small, tmp_path):
+    report_jobs.build_report(spark, small, str(tmp_path))
+    assert set(spark.read.parquet(f"{tmp_path}/ledger").columns) == {*an.JUDGED_COLUMNS, "category"}
+
+
 def _land(df, folder, parts):
     chunks = df.withColumn("_c", F.abs(F.hash(*df.columns)) % parts)
     for i in range(parts):
