dashboard_report: store the rows of large scopes once

Symptom: a few large scopes made the report read the whole ledger again for most of their tables.
Evidence: for 2.5 million ledger rows the tasks read 68,835,165 rows in 110 Parquet scans; about 50 million of these were read to pick the same large scopes' rows again.
Fix: the rows of large scopes are written once, and their tables read only these.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2330 -> 2105 s, shuffle 3.60 -> 3.46 GB, spill 0.00 -> 0.00 GB, read 16.71 -> 11.73 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 670 -> 371 MB; at 6 GB of input CPU 9864 -> 6530 s, shuffle 29.65 -> 28.81 GB, spill 0.80 -> 0.62 GB, read 105.34 -> 74.50 GB, longest task 29 -> 22 s, peak JVM execution memory of a task 1108 -> 973 MB; with hot keys, at 1 GB of input CPU 2350 -> 1530 s, shuffle 3.59 -> 3.45 GB, spill 0.00 -> 0.00 GB, read 16.67 -> 11.70 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 670 -> 371 MB.

@@ -55,9 +55,12 @@ def _tables(spark: SparkSession, ledger: DataFrame, budgets: DataFrame, feedback
     """Report plans, each partitioned by scope, to be written within the context.
 
     The rows of ordinary scopes are shuffled by scope and flagged once, and their tables come from these rows. Tables
-    of large scopes are made apart: their flagged ledger, recurring payments and totals are written once.
+    of large scopes are made apart: their rows, flagged ledger, recurring payments and totals are written once.
     """
     usual, large = split_by_size(ledger, SCOPE, an.LARGE_SCOPE)
+    # Their tables read these rows many times, which would otherwise be picked from the whole ledger each time.
+    write_parquet_all({f"{out}/shared/ledger": large})
+    large = spark.read.parquet(f"{out}/shared/ledger")
     flagged = _by_scope(usual)
     try:
         recurring = rc.recurring_expenses(flagged, all_ordinary=True)
