@@ -43,12 +43,13 @@ def report_tables(
     recurring: DataFrame | None = None,
     totals: DataFrame | None = None,
     by_scope: bool = False,
+    growth: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
     """Every report table of every scope, as lazy plans over one ledger.
 
-    ``anomalies``, ``recurring`` and ``totals`` (of ``spending_totals``) may be passed
-    in already computed (for example written once and read back), since several
-    tables share them. ``by_scope`` says that the ledger is partitioned by scope;
+    ``anomalies``, ``recurring``, ``totals`` (of ``spending_totals``) and ``growth`` (of
+    ``growth_insights``) may be passed in already computed (for example written once and
+    read back), since several tables or steps share them. ``by_scope`` says that the ledger is partitioned by scope;
     totals then come from it directly, which takes no shuffle.
     """
     if by_scope:
@@ -58,7 +59,7 @@ def report_tables(
         monthly, merchants = totals.where("by_month"), totals.where("not by_month")
     recurring = rc.recurring_expenses(ledger) if recurring is None else recurring
     subs = ins.subscription_insights(recurring)
-    growth = ins.growth_insights(ins.category_growth(monthly))
+    growth = ins.growth_insights(ins.category_growth(monthly)) if growth is None else growth
     summary = ins.savings_recommendation(subs, growth)
     anomalies = an.detect_anomalies(ledger) if anomalies is None else anomalies
     flagged = an.flagged_transactions(anomalies)

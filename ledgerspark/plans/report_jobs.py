@@ -15,6 +15,7 @@ from ledgerspark.operators import anomalies as an
 from ledgerspark.operators import budgets as bu
 from ledgerspark.operators import feedback as fb
 from ledgerspark.operators import fx
+from ledgerspark.operators import insights as ins
 from ledgerspark.operators import localize as lz
 from ledgerspark.operators import recurring as rc
 from ledgerspark.operators import reports as rp
@@ -41,13 +42,22 @@ def _together(df: DataFrame) -> DataFrame:
     return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *SCOPE)
 
 
+@contextmanager
+def _kept(df: DataFrame) -> Iterator[DataFrame]:
+    """The rows, found once and kept on the executors' disks within the context."""
+    kept = df.persist(StorageLevel.DISK_ONLY)
+    try:
+        # Spark plans without further shuffles only once the rows are there.
+        kept.count()
+        yield kept
+    finally:
+        kept.unpersist()
+
+
 def _by_scope(ledger: DataFrame) -> DataFrame:
-    """The flagged rows of ordinary scopes, partitioned by scope and kept on the executors' disks."""
+    """The flagged rows of ordinary scopes, partitioned by scope."""
     rows = _together(ledger.select(*REPORTED_COLUMNS))
-    flagged = an.detect_anomalies(rows, carry=("category",), all_ordinary=True).persist(StorageLevel.DISK_ONLY)
-    # Spark plans without further shuffles only once the rows are there.
-    flagged.count()
-    return flagged
+    return an.detect_anomalies(rows, carry=("category",), all_ordinary=True)
 
 
 @contextmanager
@@ -61,10 +71,13 @@ def _tables(spark: SparkSession, ledger: DataFrame, budgets: DataFrame, feedback
     # Their tables read these rows many times, which would otherwise be picked from the whole ledger each time.
     write_parquet_all({f"{out}/shared/ledger": large})
     large = spark.read.parquet(f"{out}/shared/ledger")
-    flagged = _by_scope(usual)
-    try:
-        recurring = rc.recurring_expenses(flagged, all_ordinary=True)
-        tables = rp.report_tables(flagged, budgets, feedback, flagged, recurring, by_scope=True)
+    with (
+        _kept(_by_scope(usual)) as flagged,
+        # Advice lists these rows and sums them up.
+        _kept(rc.recurring_expenses(flagged, all_ordinary=True)) as recurring,
+        _kept(ins.growth_insights(ins.category_growth(flagged))) as growth,
+    ):
+        tables = rp.report_tables(flagged, budgets, feedback, flagged, recurring, by_scope=True, growth=growth)
         tables = {name: _together(df) for name, df in tables.items()}
         if not large.isEmpty():
             write_parquet_all({
@@ -76,8 +89,6 @@ def _tables(spark: SparkSession, ledger: DataFrame, budgets: DataFrame, feedback
             more = rp.report_tables(large, budgets, feedback, *shared)
             tables = {name: df.unionByName(_together(more[name])) for name, df in tables.items()}
         yield tables
-    finally:
-        flagged.unpersist()
 
 
 def build_report(
